@@ -50,6 +50,21 @@ SELECT (SELECT count(*) FROM (SELECT src FROM web_links UNION SELECT dst FROM we
        (SELECT max(d) FROM o) AS max_out_degree
 """
 
+LINK_PAIRS_SCAN_SQL = r"""
+SELECT line_no, split_part(line, chr(9), 1) AS src, split_part(line, chr(9), 2) AS dst
+FROM link_lines
+WHERE NOT regexp_full_match(line, '[ \t\n\x0B\f\r]*') AND NOT starts_with(line, '#')
+  AND strpos(line, chr(9)) > 0 AND split_part(line, chr(9), 2) <> ''
+"""
+EDGE_LIST_SCAN_SQL = r"""
+WITH f AS (
+  SELECT line_no, line, regexp_split_to_array(line, '[ \t\n\x0B\f\r]+') AS p FROM link_lines
+  WHERE NOT regexp_full_match(line, '[ \t\n\x0B\f\r]*') AND NOT starts_with(line, '#'))
+SELECT line_no, TRY_CAST(p[1] AS BIGINT) AS src, TRY_CAST(p[2] AS BIGINT) AS dst FROM f
+WHERE len(p) >= 2 AND regexp_full_match(p[1], '-?[0-9]+') AND regexp_full_match(p[2], '-?[0-9]+')
+  AND TRY_CAST(p[1] AS BIGINT) IS NOT NULL AND TRY_CAST(p[2] AS BIGINT) IS NOT NULL
+"""
+
 DEFAULT_SEEDS = (4330, 5730)
 
 
