@@ -7,10 +7,10 @@ Identical rows are first collapsed into ``(src, dst, t, m)`` with a multiplicity
 The two-edge motifs never pair edges up. For each first edge they look up, in
 a range-count table, how many edges of a vertex (or of a vertex pair) fall at
 or after its time (``at_or_after``), so their cost is a few aggregations and
-joins over the edge table, however hot a vertex is. The four-edge motifs need
-the vertex pairs that share neighbours, so they enumerate the first three
-edges with joins (each inequality applied at the earliest join, including the
-implied ``t1 <= t3``) and replace the last edge by a range count.
+joins over the edge table, however hot a vertex is. The four-edge motifs are
+two time-ordered pairs of edges out of two sources (``out_pairs``): the pair
+table is built once per source and joined with itself on the shared targets,
+so no target's whole in-neighbourhood is ever paired with itself.
 """
 
 from __future__ import annotations
@@ -142,55 +142,66 @@ def _by_source(rows: DataFrame, matches: Column) -> DataFrame:
     )
 
 
-def _first_three(e: DataFrame) -> DataFrame:
-    """Pairs of edges out of one vertex: e1=a->c@t1, e3=a->d@t3 with c != d and t1 <= t3."""
-    e1 = e.select(F.col("src").alias("a"), F.col("dst").alias("c"), F.col("t").alias("t1"),
-                  F.col("m").alias("m1"))
-    e3 = e.select(F.col("src").alias("a"), F.col("dst").alias("d"), F.col("t").alias("t3"),
-                  F.col("m").alias("m3"))
-    return e1.join(e3, "a").where((F.col("c") != F.col("d")) & (F.col("t1") <= F.col("t3")))
+def out_pairs(e: DataFrame) -> DataFrame:
+    """``(a, x, y, tx, ty, m)``: ordered pairs of edges a->x@tx, a->y@ty out of one vertex,
+    with x != y and tx <= ty, and the product of their multiplicities summed."""
+    first = e.select(F.col("src").alias("a"), F.col("dst").alias("x"), F.col("t").alias("tx"),
+                     F.col("m").alias("mx"))
+    second = e.select(F.col("src").alias("a"), F.col("dst").alias("y"), F.col("t").alias("ty"),
+                      F.col("m").alias("my"))
+    return (
+        first.join(second, "a")
+        .where((F.col("x") != F.col("y")) & (F.col("tx") <= F.col("ty")))
+        .groupBy("a", "x", "y", "tx", "ty")
+        .agg(F.sum(F.col("mx") * F.col("my")).alias("m"))
+    )
 
 
-def butterfly_by_source(edges: DataFrame) -> DataFrame:
-    """``(a, matches)`` for a->c@t1, b->d@t2, a->d@t3, b->c@t4; a != b, c != d, t1<=t2<=t3<=t4."""
-    e = collapse(edges)
-    pts = e.select("src", "dst", "t", F.col("m").alias("w"))
-    pairs = _first_three(e)
-    e2 = e.select(F.col("src").alias("b"), F.col("dst").alias("d"), F.col("t").alias("t2"),
-                  F.col("m").alias("m2"))
-    three = (
-        pairs.join(e2, "d")
-        .where((F.col("b") != F.col("a")) & (F.col("t1") <= F.col("t2")) & (F.col("t2") <= F.col("t3")))
-        .groupBy("a", "b", "c", "t3")
-        .agg(F.sum(F.col("m1") * F.col("m3") * F.col("m2")).alias("m"))
+def _pair_sides(edges: DataFrame, sources: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    pairs = out_pairs(collapse(edges))
+    first = pairs
+    if sources is not None:
+        first = pairs.join(sources.select("a"), "a", "left_semi")
+    return first, pairs
+
+
+def butterfly_by_source(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+    """``(a, matches)`` for a->c@t1, b->d@t2, a->d@t3, b->c@t4; a != b, c != d, t1<=t2<=t3<=t4.
+
+    A match is a pair of a (c then d) with a pair of b (d then c): the two pair
+    tables are joined on the target pair. With ``sources``, only matches whose
+    ``a`` is listed there are counted.
+    """
+    first, pairs = _pair_sides(edges, sources)
+    x = first.select("a", F.col("x").alias("c"), F.col("y").alias("d"),
+                     F.col("tx").alias("t1"), F.col("ty").alias("t3"), F.col("m").alias("mx"))
+    y = pairs.select(F.col("a").alias("b"), F.col("x").alias("d"), F.col("y").alias("c"),
+                     F.col("tx").alias("t2"), F.col("ty").alias("t4"), F.col("m").alias("my"))
+    both = x.join(y, ["c", "d"]).where(
+        (F.col("a") != F.col("b")) & (F.col("t1") <= F.col("t2"))
+        & (F.col("t2") <= F.col("t3")) & (F.col("t3") <= F.col("t4"))
     )
-    # The fourth edge b->c at or after t3, counted rather than joined.
-    last = at_or_after(pts, three.select(F.col("b").alias("src"), F.col("c").alias("dst"),
-                                         F.col("t3").alias("t")), ["src", "dst"])
-    rows = _lookup(three, last, {"src": "b", "dst": "c"}, "t3", "n4")
-    return _by_source(rows.withColumnRenamed("a", "src"), F.col("m") * F.col("n4"))
+    return _by_source(both.withColumnRenamed("a", "src"), F.col("mx") * F.col("my"))
 
 
-def zigzag_by_source(edges: DataFrame) -> DataFrame:
+def zigzag_by_source(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """``(a, matches)`` for a->c@t1, b->f@t2, a->d@t3, b->d@t4; a != b; c, d, f distinct;
-    t1<=t2<=t3<=t4."""
-    e = collapse(edges)
-    pairs = _first_three(e)
-    e4 = e.select(F.col("src").alias("b"), F.col("dst").alias("d"), F.col("t").alias("t4"),
-                  F.col("m").alias("m4"))
-    three = (
-        pairs.join(e4, "d")
-        .where((F.col("b") != F.col("a")) & (F.col("t3") <= F.col("t4")))
-        .groupBy("a", "b", "c", "d", "t1", "t3")
-        .agg(F.sum(F.col("m1") * F.col("m3") * F.col("m4")).alias("m"))
-    )
-    e2 = e.select(F.col("src").alias("b"), F.col("dst").alias("f"), F.col("t").alias("t2"),
-                  F.col("m").alias("m2"))
-    four = three.join(e2, "b").where(
-        (F.col("t1") <= F.col("t2")) & (F.col("t2") <= F.col("t3"))
-        & (F.col("f") != F.col("c")) & (F.col("f") != F.col("d"))
+    t1<=t2<=t3<=t4.
+
+    A match is a pair of a (c then d) with a pair of b (f then d), joined on the
+    shared later target d. With ``sources``, only matches whose ``a`` is listed
+    there are counted.
+    """
+    first, pairs = _pair_sides(edges, sources)
+    x = first.select("a", F.col("x").alias("c"), F.col("y").alias("d"),
+                     F.col("tx").alias("t1"), F.col("ty").alias("t3"), F.col("m").alias("mx"))
+    y = pairs.select(F.col("a").alias("b"), F.col("x").alias("f"), F.col("y").alias("d"),
+                     F.col("tx").alias("t2"), F.col("ty").alias("t4"), F.col("m").alias("my"))
+    both = x.join(y, "d").where(
+        (F.col("a") != F.col("b")) & (F.col("c") != F.col("f"))
+        & (F.col("t1") <= F.col("t2")) & (F.col("t2") <= F.col("t3")) & (F.col("t3") <= F.col("t4"))
     )
-    return _by_source(four.withColumnRenamed("a", "src"), F.col("m") * F.col("m2"))
+    return _by_source(both.withColumnRenamed("a", "src"), F.col("mx") * F.col("my"))
 
 
 def motif_counts(edges: DataFrame) -> DataFrame:
@@ -209,3 +220,59 @@ def motif_counts(edges: DataFrame) -> DataFrame:
         )
         totals = one if totals is None else totals.unionByName(one)
     return totals
+
+
+def estimate_motif_counts(
+    edges: DataFrame,
+    rel_error: float = 0.05,
+    z: float = 1.96,
+    start_fraction: float = 0.25,
+    heavy_sources: int = 1000,
+    seed: int = 17,
+) -> DataFrame:
+    """``(motif, estimate)``: totals of the four motifs, sampled where enumeration is costly.
+
+    Converge and chain are counted exactly (range counts are cheap). For the
+    four-edge motifs, first sources are sampled: every source holding more than
+    a ``1 / heavy_sources`` share of the edges is always kept (at most
+    ``heavy_sources`` of them, so the list is broadcast), the others with
+    probability ``p`` by a hash of their id. The Horvitz-Thompson total and its
+    standard error come from the sample; while ``z`` standard errors exceed
+    ``rel_error`` of the estimate, ``p`` doubles, ending at an exact count when
+    ``p`` reaches 1. A motif with no match in the sample of ``p = 1`` is 0.
+    """
+    e = edges.select("src", "dst", "t")
+    spark = edges.sparkSession
+    totals = {
+        name: fn(e).agg(F.coalesce(F.sum("matches"), F.lit(0))).first()[0]
+        for name, fn in (("converge", converge_by_source), ("chain", chain_by_source))
+    }
+    out_deg = e.groupBy(F.col("src").alias("a")).agg(F.count(F.lit(1)).alias("deg"))
+    n_edges = e.count()
+    heavy = F.broadcast(out_deg.where(F.col("deg") * heavy_sources > n_edges).select("a"))
+    for name, fn in (("butterfly", butterfly_by_source), ("zigzag", zigzag_by_source)):
+        p = start_fraction
+        while True:
+            if p >= 1.0:
+                totals[name] = fn(e).agg(F.coalesce(F.sum("matches"), F.lit(0))).first()[0]
+                break
+            bucket = (F.abs(F.xxhash64(F.col("a"), F.lit(seed))) % F.lit(1 << 20)).cast("double")
+            light = out_deg.join(heavy, "a", "left_anti").where(bucket < F.lit(p * (1 << 20)))
+            sample = heavy.select("a", F.lit(1.0).alias("p")).unionByName(
+                light.select("a", F.lit(p).alias("p"))
+            )
+            per = fn(e, sample.select("a")).join(sample, "a")
+            stats = per.agg(
+                F.sum(F.col("matches") / F.col("p")).alias("total"),
+                F.sum((1 - F.col("p")) / (F.col("p") * F.col("p")) * F.col("matches") ** 2).alias(
+                    "var"
+                ),
+            ).first()
+            total, var = (stats.total or 0.0), (stats.var or 0.0)
+            if total > 0 and z * var**0.5 <= rel_error * total:
+                totals[name] = total
+                break
+            p = min(1.0, p * 2)
+    return spark.createDataFrame(
+        [(m, float(totals[m])) for m in MOTIFS], "motif string, estimate double"
+    )

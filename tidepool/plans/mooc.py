@@ -175,3 +175,8 @@ def motif_zigzag_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def mooc_motif_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total matches of each of the four motifs."""
     return M.motif_counts(motif_slice(spark, data_dir))
+
+
+def motif_counts_estimate(spark: SparkSession, data_dir: str, rel_error: float = 0.05) -> DataFrame:
+    """Estimated totals of the four motifs, sampling first sources of the four-edge ones."""
+    return M.estimate_motif_counts(motif_slice(spark, data_dir), rel_error=rel_error)
