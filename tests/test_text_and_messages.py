@@ -80,4 +80,4 @@ def test_top_per_window_ties_by_tag(spark):
     t = dt.datetime(2024, 1, 1, 0, 0, 30)
     tags = spark.createDataFrame([("#b", t), ("#a", t), ("#c", t), ("#c", t)], "hashtag string, ts timestamp")
     top = top_per_window(window_counts(tags), k=2).where(F.minute("window_start") == 0).collect()
-    assert [(r.position, r.hashtag, r.count) for r in top] == [(1, "#c", 2), (2, "#a", 1)]
+    assert [(r.position, r.hashtag, r["count"]) for r in top] == [(1, "#c", 2), (2, "#a", 1)]

@@ -1,16 +1,17 @@
 """Loop helpers for driver-controlled iterative jobs.
 
-Each round of an iterative graph job builds on the previous round's DataFrame;
-without cutting the lineage the plan (and its analysis time) grows with every
-round, and a lost executor would recompute from the first round. Loop state is
-therefore saved with a reliable checkpoint in the session's shared checkpoint
-folder: one short job per round, and the state survives executor loss. Set
-``spark.cleaner.referenceTracking.cleanCheckpoints`` to have Spark delete the
-files of states that are no longer referenced.
+Each round of an iterative graph job builds on the previous round's DataFrame.
+Without cutting the lineage the plan (and its analysis time) grows with every
+round, and a lost executor would recompute from the first round. ``Rounds``
+keeps each round's state in the executors' cache (memory, spilling to disk) and
+every few rounds writes a reliable checkpoint to the session's shared
+checkpoint folder, which cuts the lineage: a lost executor costs at most that
+many rounds of recomputation. ``materialize`` checkpoints a one-off result.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from tidepool.session import checkpoint_dir
@@ -22,6 +23,28 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class Rounds:
+    """Saves the successive states of one loop.
+
+    Keep ``checkpoint_every`` at 1 when a round reads the previous state more
+    than once: the logical plan of cached states still holds their whole
+    lineage, and it would grow exponentially between checkpoints.
+    """
+
+    def __init__(self, checkpoint_every: int = 1):
+        self.every = checkpoint_every
+        self.count = 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Compute this round's state now: cached, or checkpointed every few rounds."""
+        self.count += 1
+        if self.every <= 1 or self.count % self.every == 0:
+            return materialize(df)
+        out = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out.count()
+        return out
+
+
 def discard(df: DataFrame) -> None:
-    """Mark a loop state as no longer needed (drops any cached copy)."""
+    """Drop a loop state that no later round reads."""
     df.unpersist(blocking=False)

@@ -8,9 +8,9 @@ their sum. Unreached vertices have rank 0.
 
 All seeds run in the same loop, keyed by ``(seed, id)``, so a hundred seeds
 cost the same number of Spark jobs as one. Only the frontier of each step is
-shuffled against the persisted link weights; each frontier is checkpointed and
-the ranks are the sum of all frontiers at the end. The total delta shrinks by
-``1 - reset`` per step, so the loop ends after at most
+shuffled against the persisted link weights; each frontier is kept (cached,
+checkpointed every few steps) and the ranks are the sum of all frontiers. The
+total delta shrinks by ``1 - reset`` per step, so the loop ends after at most
 ``log(tol) / log(1 - reset)`` steps (43 for the defaults).
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.graph import vertex_ids
-from tidepool.operators.iteration import materialize
+from tidepool.operators.iteration import Rounds, discard, materialize
 from tidepool.operators.pagerank import link_weights
 
 
@@ -51,7 +51,8 @@ def personalized_ranks(
 ) -> DataFrame:
     """``(seed, id, rank)`` for every vertex each seed reaches (rank > 0), normalised."""
     weights = link_weights(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    frontier = materialize(
+    saver = Rounds(checkpoint_every=4)
+    frontier = saver.save(
         _seed_frame(edges, seeds).select("seed", F.col("seed").alias("id"), F.lit(1.0).alias("delta"))
     )
     parts = [frontier]
@@ -60,7 +61,7 @@ def personalized_ranks(
         sent = active.join(weights, active.id == weights.src).select(
             "seed", F.col("dst").alias("id"), (F.col("delta") * F.col("weight")).alias("m")
         )
-        frontier = materialize(
+        frontier = saver.save(
             sent.groupBy("seed", "id").agg((F.lit(1.0 - reset) * F.sum("m")).alias("delta"))
         )
         if frontier.isEmpty():
@@ -71,6 +72,8 @@ def personalized_ranks(
         F.sum("delta").alias("rank")
     )
     ranks = materialize(ranks)
+    for part in parts:
+        discard(part)
     totals = ranks.groupBy("seed").agg(F.sum("rank").alias("total"))
     # One row per seed: the seed list is the caller's, so its size is known.
     return ranks.join(F.broadcast(totals), "seed").select(
