@@ -97,3 +97,10 @@ def test_web_graph_algorithms_match_models(spark, sf001, small_web):
     assert as_dict(strong_components(df, rounds=2)) == M.strong_components(small_web, rounds=2)
     assert as_dict(label_propagation(df, 50)) == M.label_propagation(small_web, 50)
     assert as_dict(pagerank(df), value="rank") == pytest.approx(M.pagerank(small_web))
+
+
+def test_pagerank_does_not_depend_on_partitioning(spark, sf001):
+    df = spark.read.parquet(f"{sf001}/web_links.parquet")
+    base = as_dict(pagerank(df), value="rank")
+    for n in (1, 3, 16):
+        assert as_dict(pagerank(df.repartition(5), partitions=n), value="rank") == pytest.approx(base)

@@ -226,7 +226,7 @@ def estimate_motif_counts(
     edges: DataFrame,
     rel_error: float = 0.05,
     z: float = 1.96,
-    start_fraction: float = 0.25,
+    pair_budget: int = 20_000_000,
     heavy_sources: int = 1000,
     seed: int = 17,
 ) -> DataFrame:
@@ -236,10 +236,12 @@ def estimate_motif_counts(
     four-edge motifs, first sources are sampled: every source holding more than
     a ``1 / heavy_sources`` share of the edges is always kept (at most
     ``heavy_sources`` of them, so the list is broadcast), the others with
-    probability ``p`` by a hash of their id. The Horvitz-Thompson total and its
-    standard error come from the sample; while ``z`` standard errors exceed
-    ``rel_error`` of the estimate, ``p`` doubles, ending at an exact count when
-    ``p`` reaches 1. A motif with no match in the sample of ``p = 1`` is 0.
+    probability ``p`` by a hash of their id. ``p`` starts where the sampled
+    sources' edge pairs (the work of the exact count) fit in ``pair_budget``, so
+    a graph within budget is counted exactly at once. The Horvitz-Thompson
+    total and its standard error come from the sample; while ``z`` standard
+    errors exceed ``rel_error`` of the estimate, ``p`` doubles, ending at an
+    exact count when ``p`` reaches 1. A motif with no match is 0.
     """
     e = edges.select("src", "dst", "t")
     spark = edges.sparkSession
@@ -250,8 +252,18 @@ def estimate_motif_counts(
     out_deg = e.groupBy(F.col("src").alias("a")).agg(F.count(F.lit(1)).alias("deg"))
     n_edges = e.count()
     heavy = F.broadcast(out_deg.where(F.col("deg") * heavy_sources > n_edges).select("a"))
+    work = out_deg.agg(
+        F.sum(F.when(F.col("deg") * heavy_sources > n_edges, F.col("deg") ** 2)).alias("heavy"),
+        F.sum(F.col("deg") ** 2).alias("all"),
+    ).first()
+    heavy_work, all_work = (work.heavy or 0.0), (work.all or 0.0)
+    light_work = all_work - heavy_work
+    if all_work <= pair_budget or light_work <= 0:
+        start = 1.0
+    else:
+        start = max(min(1.0, (pair_budget - heavy_work) / light_work), 1.0 / 64)
     for name, fn in (("butterfly", butterfly_by_source), ("zigzag", zigzag_by_source)):
-        p = start_fraction
+        p = start
         while True:
             if p >= 1.0:
                 totals[name] = fn(e).agg(F.coalesce(F.sum("matches"), F.lit(0))).first()[0]

@@ -186,6 +186,14 @@ def web_scc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.select("id", F.col("label").alias("component"))
 
 
+def web_scc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of exact strong components and the size of the largest."""
+    s = label_summary(web_scc_exact(spark, data_dir), "component")
+    return s.select(
+        F.col("groups").alias("component_count"), F.col("largest").alias("largest_size")
+    )
+
+
 def web_scc_bounded(spark: SparkSession, data_dir: str, rounds: int = 2) -> DataFrame:
     """Strong-component labels under a round budget (unresolved pages keep their id)."""
     return strong_components(web_links(spark, data_dir), rounds=rounds)
