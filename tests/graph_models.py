@@ -1,4 +1,4 @@
-"""Plain-Python models of the graph algorithms, used as brute-force references."""
+"""Plain-Python models of the graph algorithms, used as brute-force models."""
 
 from __future__ import annotations
 

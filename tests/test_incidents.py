@@ -1,4 +1,4 @@
-"""Incident jobs: DuckDB reference SQL at sf0.01 plus small exact cases."""
+"""Incident jobs: DuckDB equivalent SQL at sf0.01 plus small exact cases."""
 
 from __future__ import annotations
 

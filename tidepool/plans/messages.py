@@ -26,7 +26,7 @@ from tidepool.operators.messages import (
 from tidepool.session import scratch_path, use_utc
 from tidepool.sources.tables import read_table
 
-# Reference SQL (DuckDB dialect) over views message_log and topic_records.
+# Equivalent SQL (DuckDB dialect) over views message_log and topic_records.
 _ACCEPTED = r"""
 WITH f AS (
   SELECT line_no, line,

@@ -25,7 +25,7 @@ from tidepool.sources.tables import read_table
 
 LO, HI = 10000, 50000
 
-# Reference SQL (DuckDB dialect) over views mooc_vertices and mooc_actions.
+# Equivalent SQL (DuckDB dialect) over views mooc_vertices and mooc_actions.
 MOOC_IN_DEGREES_SQL = "SELECT dst AS id, count(*) AS in_degree FROM mooc_actions GROUP BY dst"
 MOOC_OUT_DEGREES_SQL = "SELECT src AS id, count(*) AS out_degree FROM mooc_actions GROUP BY src"
 MOOC_VERTEX_TYPE_COUNTS_SQL = "SELECT type, count(*) AS count FROM mooc_vertices GROUP BY type"

@@ -32,7 +32,7 @@ from tidepool.session import scratch_path
 from tidepool.sources.links import split_edge_list, split_link_pairs, write_rejected
 from tidepool.sources.tables import read_table
 
-# Reference SQL (DuckDB dialect) over a view named web_links.
+# Equivalent SQL (DuckDB dialect) over a view named web_links.
 WEB_IN_DEGREES_SQL = "SELECT dst AS id, count(*) AS in_degree FROM web_links GROUP BY dst"
 WEB_OUT_DEGREES_SQL = "SELECT src AS id, count(*) AS out_degree FROM web_links GROUP BY src"
 ADJACENCY_LISTS_SQL = """
