@@ -1,0 +1 @@
+"""Column expressions for text fields: years, tokens, hashtags and log times."""

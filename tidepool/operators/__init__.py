@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: tables, graphs, iterative algorithms, motifs, hashtags."""

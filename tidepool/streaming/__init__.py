@@ -1,0 +1 @@
+"""Structured Streaming jobs over a topic feed."""
