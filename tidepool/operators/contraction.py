@@ -35,10 +35,9 @@ def contract_components(edges: DataFrame) -> DataFrame:
     are ignored. No edges give no rows.
     """
     edges = edges.where("src is not null and dst is not null")
-    vertices = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    links = materialize(
-        edges.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
-    )
+    pairs = materialize(edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
+    vertices = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    links = pairs.where("a <> b")
     moves = []
     while not links.isEmpty():
         moves.append(materialize(_moves(links, len(moves))))
