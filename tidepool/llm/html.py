@@ -74,6 +74,9 @@ EXAMPLES = """
 """
 
 
+_BROKEN_OFF = re.compile(r"<[A-Za-z/!?][^<>]*\Z")
+
+
 class _Blocks(HTMLParser):
     """Collects ``(text, words, words in links, place)`` of each block of a page."""
 
@@ -141,9 +144,12 @@ class _Blocks(HTMLParser):
 
 
 def text_blocks(html: str) -> list[tuple[str, int, int, int]]:
-    """A page's text blocks in order: text, number of words, words in links, place."""
+    """A page's text blocks in order: text, number of words, words in links, place.
+
+    A tag that the page breaks off in is no text.
+    """
     parser = _Blocks()
-    parser.feed(html)
+    parser.feed(_BROKEN_OFF.sub("", html))
     parser.close()
     parser._end_block()
     return parser.found
