@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidepool.llm.text import BLANK
+from tidepool.operators.iteration import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Most times that the mix takes any word.
@@ -73,16 +74,20 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def _sized(docs: DataFrame, *columns: str) -> DataFrame:
+    """``docs`` with the number of words of each text as ``size``."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+    return docs.select("doc_id", "source", size.alias("size"), *columns)
+
+
 def place_documents(docs: DataFrame, *columns: str) -> DataFrame:
-    """``docs`` rows with ``source``, ``size`` and ``begin``, the words before them in their source.
+    """Rows of ``docs(doc_id, source, size)`` with ``begin``, the words before them in their source.
 
     The order within a source depends on ids, sizes and hashes of the columns
     only. Running sums are taken in hashed groups, then over the groups, so a
     large source spreads over many tasks.
     """
-    sized = docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"), *columns
-    ).withColumn("_group", F.pmod(F.xxhash64("doc_id", "size"), F.lit(_GROUPS)))
+    sized = docs.withColumn("_group", F.pmod(F.xxhash64("doc_id", "size"), F.lit(_GROUPS)))
     within = Window.partitionBy("source", "_group").orderBy("doc_id", "size", F.xxhash64(*(columns or ("size",))))
     groups = sized.groupBy("source", "_group").agg(F.sum("size").alias("_words"))
     before = Window.partitionBy("source").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
@@ -96,15 +101,14 @@ def place_documents(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def plan_mix(docs: DataFrame, block_words: int, shard_slots: int = 1 << 16) -> tuple[DataFrame, DataFrame]:
-    """The sources with their targets, and the slots of the mix.
+    """The sources of ``docs(source, size)`` with their targets, and the slots of the mix.
 
     Sources in order of their names' code points, null last, weigh 1, 2, 3 and
     so on in turn. Returns ``(source, source_size, target)`` and
     ``(shard, slot, from, block)``. One row per source passes through the driver.
     """
     spark = docs.sparkSession
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    sizes = docs.groupBy("source").agg(F.sum(words).alias("size")).collect()
+    sizes = docs.groupBy("source").agg(F.sum("size").alias("size")).collect()
     sizes = sorted(sizes, key=lambda r: (r.source is None, r.source or ""))
     goal = targets([r.size for r in sizes], [1.0 + i % 3 for i in range(len(sizes))])
     sources = spark.createDataFrame(
@@ -139,7 +143,9 @@ def plan_mix(docs: DataFrame, block_words: int, shard_slots: int = 1 << 16) -> t
     shape = "shard bigint, number bigint, source string, blocks bigint, first bigint, start bigint, count bigint, slots bigint"
     rows = spark.createDataFrame([(*d, int(counts[d[0]].sum())) for d in draws], shape)
     rows = rows.repartition(max(1, min(len(draws), int(spark.conf.get("spark.sql.shuffle.partitions")))))
-    return sources, rows.mapInArrow(deal, "shard bigint, slot bigint, from string, block bigint")
+    slots = rows.mapInArrow(deal, "shard bigint, slot bigint, from string, block bigint")
+    # A few rows become many here, which Spark's estimate misses: without the hint it would broadcast them.
+    return sources, slots.hint("merge")
 
 
 def _pieces(placed: DataFrame, block_words: int, *columns: str) -> DataFrame:
@@ -158,9 +164,10 @@ def mix_counts(docs: DataFrame, block_words: int = 64) -> DataFrame:
     without words have size and ``taken`` 0. Ids may be null or repeat. Runs over
     the same rows agree.
     """
-    sources, slots = plan_mix(docs, block_words)
-    uses = slots.groupBy("from", "block").agg(F.count("*").alias("uses")).toDF("_from", "_block", "uses")
-    placed = place_documents(docs)
+    sized = materialize(_sized(docs))
+    sources, slots = plan_mix(sized, block_words)
+    uses = slots.groupBy("from", "block").agg(F.count("*").alias("uses")).toDF("_from", "_block", "uses").hint("merge")
+    placed = place_documents(sized)
     pieces = _pieces(placed, block_words)
     used = pieces.join(uses, pieces.source.eqNullSafe(F.col("_from")) & (pieces.block == F.col("_block")), "left")
     taken = (
@@ -200,8 +207,8 @@ def mix_blocks(docs: DataFrame, block_words: int = 1024) -> DataFrame:
     a blank line; ``doc_ids`` names them in the same order. Documents without
     words are in no block. No words give no rows.
     """
-    _, slots = plan_mix(docs, block_words)
-    placed = place_documents(docs, "text")
+    _, slots = plan_mix(materialize(_sized(docs)), block_words)
+    placed = place_documents(_sized(docs, "text"), "text")
     pieces = _pieces(placed.where("size > 0").withColumn("parts", _cut(block_words)), block_words)
     pieces = pieces.select("source", "block", "begin", "doc_id", "words", F.col("parts")[F.col("piece")].alias("part"))
     blocks = (
