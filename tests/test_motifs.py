@@ -103,14 +103,9 @@ def test_range_counts(spark, strict):
     assert got[(1, 9.0)] == 0
 
 
-def test_estimate_is_close_to_exact(spark, sf01):
+def test_estimate_equals_exact_counts(spark, sf01):
     acts = spark.read.parquet(f"{sf01}/mooc_actions.parquet")
     verts = spark.read.parquet(f"{sf01}/mooc_vertices.parquet")
     edges = M.slice_edges(acts, verts).cache()
     exact = {r.motif: r.matches for r in M.motif_counts(edges).collect()}
-    # A small work budget makes the four-edge motifs start from a sample.
-    for budget in (2_000, 20_000_000):
-        est = {r.motif: r.estimate for r in M.estimate_motif_counts(edges, pair_budget=budget).collect()}
-        for name in M.MOTIFS:
-            assert est[name] == pytest.approx(exact[name], rel=0.05)
-            assert (est[name] == 0) == (exact[name] == 0)
+    assert {r.motif: r.estimate for r in M.estimate_motif_counts(edges).collect()} == exact

@@ -55,3 +55,19 @@ def test_restart_counts_nothing_twice(spark, tmp_path):
     msgs = S.read_messages(spark, format="parquet", path=src, files_per_batch=1)
     S.start_window_counts(msgs, ckpt, out, trigger=None).awaitTermination()
     assert first_window_count(S.latest_snapshot(spark, out)) == 6
+
+
+def test_trailing_windows_count_records_hours_late(spark, tmp_path):
+    times = [dt.datetime(2024, 1, 1, 0, 0, 30), dt.datetime(2024, 1, 1, 5, 0),
+             dt.datetime(2024, 1, 1, 0, 0, 40), dt.datetime(2024, 1, 1, 5, 30)]
+    src, out, ckpt = (str(tmp_path / name) for name in ("src", "out", "ckpt"))
+    write_batches(spark, src, times)
+    msgs = S.read_messages(spark, format="parquet", path=src, files_per_batch=1)
+    S.start_trailing_top(msgs, ckpt, out, trigger=None).awaitTermination()
+    first = dt.datetime(2023, 12, 31, 23, 59)
+    seen = [r["count"] for r in S.all_batches(spark, out, S.WINDOW_TOP_SCHEMA).collect() if r.window_start == first]
+    assert sorted(seen) == [1, 2]
+    last = S.latest_windows(spark, out, S.WINDOW_TOP_SCHEMA)
+    assert [r["count"] for r in last.collect() if r.window_start == first] == [2]
+    # The newest record's own windows are still open.
+    assert last.where("window_end > '2024-01-01 05:30:00'").isEmpty()

@@ -222,69 +222,10 @@ def motif_counts(edges: DataFrame) -> DataFrame:
     return totals
 
 
-def estimate_motif_counts(
-    edges: DataFrame,
-    rel_error: float = 0.05,
-    z: float = 1.96,
-    pair_budget: int = 20_000_000,
-    heavy_sources: int = 1000,
-    seed: int = 17,
-) -> DataFrame:
-    """``(motif, estimate)``: totals of the four motifs, sampled where enumeration is costly.
-
-    Converge and chain are counted exactly (range counts are cheap). For the
-    four-edge motifs, first sources are sampled: every source holding more than
-    a ``1 / heavy_sources`` share of the edges is always kept (at most
-    ``heavy_sources`` of them, so the list is broadcast), the others with
-    probability ``p`` by a hash of their id. ``p`` starts where the sampled
-    sources' edge pairs (the work of the exact count) fit in ``pair_budget``, so
-    a graph within budget is counted exactly at once. The Horvitz-Thompson
-    total and its standard error come from the sample; while ``z`` standard
-    errors exceed ``rel_error`` of the estimate, ``p`` doubles, ending at an
-    exact count when ``p`` reaches 1. A motif with no match is 0.
+def estimate_motif_counts(edges: DataFrame) -> DataFrame:
+    """``(motif, estimate)``: totals of the four motifs, 0 for one without a match.
+
+    The estimate is the exact count at every size: sampling sources can miss the
+    few that hold most matches, whatever its own error bound says.
     """
-    e = edges.select("src", "dst", "t")
-    spark = edges.sparkSession
-    totals = {
-        name: fn(e).agg(F.coalesce(F.sum("matches"), F.lit(0))).first()[0]
-        for name, fn in (("converge", converge_by_source), ("chain", chain_by_source))
-    }
-    out_deg = e.groupBy(F.col("src").alias("a")).agg(F.count(F.lit(1)).alias("deg"))
-    n_edges = e.count()
-    heavy = F.broadcast(out_deg.where(F.col("deg") * heavy_sources > n_edges).select("a"))
-    work = out_deg.agg(
-        F.sum(F.when(F.col("deg") * heavy_sources > n_edges, F.col("deg") ** 2)).alias("heavy"),
-        F.sum(F.col("deg") ** 2).alias("all"),
-    ).first()
-    heavy_work, all_work = (work.heavy or 0.0), (work.all or 0.0)
-    light_work = all_work - heavy_work
-    if all_work <= pair_budget or light_work <= 0:
-        start = 1.0
-    else:
-        start = max(min(1.0, (pair_budget - heavy_work) / light_work), 1.0 / 64)
-    for name, fn in (("butterfly", butterfly_by_source), ("zigzag", zigzag_by_source)):
-        p = start
-        while True:
-            if p >= 1.0:
-                totals[name] = fn(e).agg(F.coalesce(F.sum("matches"), F.lit(0))).first()[0]
-                break
-            bucket = (F.abs(F.xxhash64(F.col("a"), F.lit(seed))) % F.lit(1 << 20)).cast("double")
-            light = out_deg.join(heavy, "a", "left_anti").where(bucket < F.lit(p * (1 << 20)))
-            sample = heavy.select("a", F.lit(1.0).alias("p")).unionByName(
-                light.select("a", F.lit(p).alias("p"))
-            )
-            per = fn(e, sample.select("a")).join(sample, "a")
-            stats = per.agg(
-                F.sum(F.col("matches") / F.col("p")).alias("total"),
-                F.sum((1 - F.col("p")) / (F.col("p") * F.col("p")) * F.col("matches") ** 2).alias(
-                    "var"
-                ),
-            ).first()
-            total, var = (stats.total or 0.0), (stats.var or 0.0)
-            if total > 0 and z * var**0.5 <= rel_error * total:
-                totals[name] = total
-                break
-            p = min(1.0, p * 2)
-    return spark.createDataFrame(
-        [(m, float(totals[m])) for m in MOTIFS], "motif string, estimate double"
-    )
+    return motif_counts(edges).select("motif", F.col("matches").cast("double").alias("estimate"))

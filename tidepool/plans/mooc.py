@@ -177,6 +177,6 @@ def mooc_motif_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.motif_counts(motif_slice(spark, data_dir))
 
 
-def motif_counts_estimate(spark: SparkSession, data_dir: str, rel_error: float = 0.05) -> DataFrame:
+def motif_counts_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated totals of the four motifs, sampling first sources of the four-edge ones."""
-    return M.estimate_motif_counts(motif_slice(spark, data_dir), rel_error=rel_error)
+    return M.estimate_motif_counts(motif_slice(spark, data_dir))

@@ -160,20 +160,56 @@ def start_trailing_top(
     checkpoint: str,
     output: str,
     k: int = 30,
-    lateness: str = "30 minutes",
     trigger: str | None = TRIGGER,
     name: str = "trailing_top",
 ) -> StreamingQuery:
     """Each closed window ``[e - 5 min, e)`` (``e`` on 2-minute marks): its top ``k`` tags.
 
-    Append mode emits a window once, with its final counts, when the watermark
-    passes its end; state stays bounded by ``lateness``.
+    A window is emitted once a record from its end or later has arrived, and
+    again whenever a later batch brings more records for it, however late;
+    :func:`latest_windows` reads the last version of each. Every batch writes its
+    own counts under ``output/counts`` and is emitted from the sum of all up to it,
+    so a repeated batch replaces what it wrote and counts nothing twice.
     """
-    counts = window_counts(
-        tags_of(messages.withWatermark("ts", lateness)), WINDOW, SLIDE, offset="1 minute"
-    )
-    writer = _batch_writer(output, lambda b: top_per_window(b, k))
-    return _start(counts, "append", writer, checkpoint, name, trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, own = batch.sparkSession, f"batch={batch_id:012d}"
+        batch = batch.persist()
+        try:
+            counts = flat_windows(window_counts(tags_of(batch), WINDOW, SLIDE, offset="1 minute"))
+            counts.write.mode("overwrite").parquet(f"{output}/counts/{own}")
+            batch.agg(F.max("ts").alias("latest")).write.mode("overwrite").parquet(f"{output}/times/{own}")
+        finally:
+            batch.unpersist()
+
+        def written(kind: str, last: str) -> list[str]:
+            return [d for d in _batch_dirs(spark, f"{output}/{kind}") if d.rsplit("/", 1)[-1] <= last]
+
+        def latest(folders: list[str]):
+            return spark.read.parquet(*folders).agg(F.max("latest")).first()[0] if folders else None
+
+        now, times = latest(written("times", own)), written("times", own)
+        before = latest([d for d in times if not d.endswith(own)])
+        new = spark.read.parquet(f"{output}/counts/{own}").select("window_start").distinct()
+        counts = spark.read.parquet(*written("counts", own)).where(F.col("window_end") <= F.lit(now))
+        closing = F.lit(True) if before is None else F.col("window_end") > F.lit(before)
+        due = counts.where(closing).unionByName(counts.where(~closing).join(new, "window_start", "left_semi"))
+        window = F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end"))
+        total = due.groupBy(window.alias("window"), "hashtag").agg(F.sum("count").alias("count"))
+        top_per_window(total, k).write.mode("overwrite").parquet(f"{output}/{own}")
+
+    return _start(messages.select("value", "ts"), "append", write, checkpoint, name, trigger)
+
+
+def latest_windows(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
+    """The last version of every window that a query wrote, over all batches."""
+    rows = all_batches(spark, output, schema)
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=(\d+)/", 1)
+    if not _batch_dirs(spark, output):
+        return rows
+    rows = rows.select("*", batch.alias("_batch"))
+    last = rows.groupBy("window_start").agg(F.max("_batch").alias("_batch"))
+    return rows.join(last, ["window_start", "_batch"], "left_semi").drop("_batch")
 
 
 def start_closed_window_counts(
