@@ -53,20 +53,32 @@ def as_records(times: DataFrame) -> DataFrame:
     )
 
 
+def topic_stretches(records: DataFrame, topic_partitions: int) -> DataFrame:
+    """``(key, value, partition)``: the log cut into one ordered stretch per topic partition."""
+    stretches = records.repartitionByRange(topic_partitions, "line_no").sortWithinPartitions("line_no")
+    return stretches.select("key", "value", F.spark_partition_id().alias("partition"))
+
+
 def publish_records(
     records: DataFrame,
     topic: str | None = None,
     format: str = "kafka",
     path: str | None = None,
+    topic_partitions: int = 12,
     **options: str,
 ) -> None:
     """Write ``(key, value)`` records to a topic, or to a folder with the same record shape.
 
     Records are range-partitioned by ``line_no`` and sorted inside each task, so
-    every writer publishes one contiguous stretch of the log in order.
+    every writer publishes one contiguous stretch of the log in order. In a topic,
+    which must have ``topic_partitions`` partitions, each stretch goes to its own:
+    reading partition after partition gives the whole log in order.
     """
-    ordered = records.repartitionByRange("line_no").sortWithinPartitions("line_no")
-    writer = ordered.select("key", "value").write.format(format).options(**options)
+    if topic is None:
+        ordered = records.repartitionByRange("line_no").sortWithinPartitions("line_no").select("key", "value")
+    else:
+        ordered = topic_stretches(records, topic_partitions)
+    writer = ordered.write.format(format).options(**options)
     if topic is not None:
         writer = writer.option("topic", topic)
     if path is not None:

@@ -19,11 +19,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.graph import vertex_ids
+from tidepool.operators.hubs import SplitLinks
 from tidepool.operators.iteration import Rounds, discard, materialize
 from tidepool.operators.pagerank import link_weights
 
@@ -50,7 +50,7 @@ def personalized_ranks(
     reset: float = 0.15,
 ) -> DataFrame:
     """``(seed, id, rank)`` for every vertex each seed reaches (rank > 0), normalised."""
-    weights = link_weights(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    weights = SplitLinks(link_weights(edges), "src")
     saver = Rounds(checkpoint_every=4)
     frontier = saver.save(
         _seed_frame(edges, seeds).select("seed", F.col("seed").alias("id"), F.lit(1.0).alias("delta"))
@@ -58,7 +58,7 @@ def personalized_ranks(
     parts = [frontier]
     while True:
         active = frontier.where(F.col("delta") > F.lit(tol))
-        sent = active.join(weights, active.id == weights.src).select(
+        sent = weights.join(active).select(
             "seed", F.col("dst").alias("id"), (F.col("delta") * F.col("weight")).alias("m")
         )
         frontier = saver.save(
@@ -103,26 +103,26 @@ def related(
     Ties, rank 0 included, go to the smaller id. When a seed reaches fewer than
     ``k`` vertices the list is padded with unreached vertices of smallest id; the
     ``k + 1`` smallest ids of the graph always suffice for that, so only those
-    (a bounded list) are added as zero-rank candidates.
+    are added as zero-rank candidates. Each seed's best are first found within
+    slices of the candidates, so that no task sorts all pages a seed reaches.
     """
     vertices = vertex_ids(edges)
     check_seeds(vertices, seeds)
     ranks = personalized_ranks(edges, seeds, tol, reset)
-    smallest = [r.id for r in vertices.orderBy("id").limit(k + 1).collect()]
-    pad = _seed_frame(edges, seeds).select(
-        "seed",
-        F.explode(F.array(*[F.lit(i).cast("long") for i in smallest])).alias("id"),
-        F.lit(0.0).alias("rank"),
-    )
+    each_seed = F.explode(F.array(*[F.lit(int(s)).cast("long") for s in sorted(set(seeds))]))
+    pad = vertices.orderBy("id").limit(k + 1).select(each_seed.alias("seed"), "id", F.lit(0.0).alias("rank"))
     candidates = (
         ranks.unionByName(pad)
         .where(F.col("id") != F.col("seed"))
         .groupBy("seed", "id")
         .agg(F.max("rank").alias("rank"))
     )
-    order = Window.partitionBy("seed").orderBy(F.col("rank").desc(), F.col("id").asc())
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    best = [F.col("rank").desc(), F.col("id").asc()]
+    in_slice = Window.partitionBy("seed", F.pmod(F.xxhash64("id"), F.lit(parts))).orderBy(*best)
+    few = candidates.withColumn("position", F.row_number().over(in_slice)).where(F.col("position") <= k)
     return (
-        candidates.withColumn("position", F.row_number().over(order).cast("int"))
+        few.withColumn("position", F.row_number().over(Window.partitionBy("seed").orderBy(*best)).cast("int"))
         .where(F.col("position") <= k)
         .select("seed", "position", "id", "rank")
     )
