@@ -76,3 +76,33 @@ def top_latest(counts: DataFrame, k: int = 30) -> DataFrame:
         "hashtag",
         "count",
     )
+
+
+def hashtag_pairs(records: DataFrame, value: str = "value") -> DataFrame:
+    """``(tag_a, tag_b, records)``: how many records hold both of two different hashtags."""
+    tags = records.select(F.sort_array(F.array_distinct(hashtags(F.col(value).cast("string")))).alias("tags"))
+    first = tags.where(F.size("tags") > 1).select("tags", F.posexplode("tags").alias("pos", "tag_a"))
+    both = first.select("tag_a", F.explode(F.slice("tags", F.col("pos") + 2, F.size("tags"))).alias("tag_b"))
+    return both.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("records"))
+
+
+def window_changes(counts: DataFrame, slide: str = "2 minutes") -> DataFrame:
+    """Each hashtag's count per window beside that of the window one ``slide`` earlier.
+
+    Every count is given to its own window and to the next one, so one sum per
+    window and hashtag replaces a join.
+    """
+    flat = flat_windows(counts)
+    step, none = F.expr(f"INTERVAL {slide}"), F.lit(0).cast("long")
+    own = flat.select("window_start", "window_end", "hashtag", "count", none.alias("previous_count"))
+    later = flat.select(
+        (F.col("window_start") + step).alias("window_start"),
+        (F.col("window_end") + step).alias("window_end"),
+        "hashtag",
+        none.alias("count"),
+        F.col("count").alias("previous_count"),
+    )
+    sums = own.unionByName(later).groupBy("window_start", "window_end", "hashtag").agg(
+        F.sum("count").alias("count"), F.sum("previous_count").alias("previous_count")
+    )
+    return sums.withColumn("change", F.col("count") - F.col("previous_count"))

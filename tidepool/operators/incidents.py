@@ -78,3 +78,16 @@ def numbered(df: DataFrame, *order: Column | str, name: str = "position") -> Dat
     """Prepend a 1-based position in the given order (for small, aggregated results)."""
     w = Window.orderBy(*order)
     return df.select(F.row_number().over(w).cast("int").alias(name), *df.columns)
+
+
+def corrected_cases(df: DataFrame, case: str = "ccn", value: str = "offense") -> DataFrame:
+    """Every distinct version, with its ``copies``, of cases recorded with more than one ``value``.
+
+    A missing value counts as one of its own. Repeats are merged before cases are compared.
+    """
+    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    kinds = versions.groupBy(case).agg(
+        F.min(value).alias("least"), F.max(value).alias("most"), F.max(F.col(value).isNull()).alias("missing")
+    )
+    corrected = kinds.where((F.col("least") < F.col("most")) | (F.col("missing") & F.col("least").isNotNull()))
+    return versions.join(corrected, case, "left_semi")

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tidepool.operators.hashtags import (
     flat_windows,
     hashtag_occurrences,
+    hashtag_pairs as _pairs,
     top_per_window,
+    window_changes,
     window_counts,
 )
 from tidepool.operators.messages import (
@@ -78,6 +80,23 @@ SELECT window_start, window_end, position, hashtag, count FROM (
   FROM ({HASHTAG_WINDOW_COUNTS_SQL}))
 WHERE position <= 30
 """
+HASHTAG_PAIRS_SQL = r"""
+WITH r AS (SELECT row_number() OVER () AS record, value FROM topic_records WHERE value IS NOT NULL),
+t AS (
+  SELECT DISTINCT record, unnest(regexp_split_to_array(decode(value), '[ \t\n\x0B\f\r,.]+')) AS tag FROM r)
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS records
+FROM t a JOIN t b ON a.record = b.record AND a.tag < b.tag
+WHERE starts_with(a.tag, '#') AND starts_with(b.tag, '#')
+GROUP BY 1, 2
+"""
+HASHTAG_TREND_CHANGES_SQL = f"""
+WITH c AS ({HASHTAG_WINDOW_COUNTS_SQL}),
+p AS (SELECT window_start + INTERVAL 2 MINUTE AS window_start, hashtag, count FROM c)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, hashtag,
+       coalesce(c.count, 0) AS count, coalesce(p.count, 0) AS previous_count,
+       coalesce(c.count, 0) - coalesce(p.count, 0) AS change
+FROM c FULL JOIN p USING (window_start, hashtag)
+"""
 
 
 def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,3 +186,14 @@ def hashtag_top_per_window(spark: SparkSession, data_dir: str, k: int = 30) -> D
     use_utc(spark)
     tags = hashtag_occurrences(topic_records(spark, data_dir))
     return top_per_window(window_counts(tags), k)
+
+
+def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each two hashtags share, to show which topics trend together."""
+    return _pairs(topic_records(spark, data_dir))
+
+
+def hashtag_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of every hashtag's count from each sliding window to the next, to flag rising tags."""
+    use_utc(spark)
+    return window_changes(window_counts(hashtag_occurrences(topic_records(spark, data_dir))))

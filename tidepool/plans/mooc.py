@@ -20,6 +20,7 @@ from tidepool.operators.graph import (
 from tidepool.operators.incidents import count_by
 from tidepool.operators.iteration import materialize
 from tidepool.operators import motifs as M
+from tidepool.operators.sessions import sessions
 from tidepool.sources.property_graph import read_property_graph
 from tidepool.sources.tables import read_table
 
@@ -84,6 +85,17 @@ UNION ALL SELECT 'butterfly', coalesce(sum(matches), 0) FROM ({MOTIF_BUTTERFLY_B
 UNION ALL SELECT 'zigzag', coalesce(sum(matches), 0) FROM ({MOTIF_ZIGZAG_BY_SOURCE_SQL})
 """
 
+LEARNER_SESSIONS_SQL = """
+WITH a AS (
+  SELECT src, dst, timestamp AS t, timestamp - lag(timestamp) OVER (PARTITION BY src ORDER BY timestamp) AS gap
+  FROM mooc_actions WHERE timestamp IS NOT NULL AND src IN (SELECT id FROM mooc_vertices WHERE type = 'user')),
+s AS (
+  SELECT *, sum(CASE WHEN gap <= 1800 THEN 0 ELSE 1 END) OVER (PARTITION BY src ORDER BY t) AS session FROM a)
+SELECT src AS learner, session::BIGINT AS session, min(t) AS start_time, max(t) AS end_time,
+       count(*) AS actions, count(DISTINCT dst) AS targets
+FROM s GROUP BY 1, 2
+"""
+
 
 def vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "mooc_vertices", "id", "type")
@@ -180,3 +192,10 @@ def mooc_motif_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def motif_counts_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated totals of the four motifs, sampling first sources of the four-edge ones."""
     return M.estimate_motif_counts(motif_slice(spark, data_dir))
+
+
+def learner_sessions(spark: SparkSession, data_dir: str, longest_break: float = 1800.0) -> DataFrame:
+    """Every learner's actions split into sessions at breaks of more than half an hour."""
+    learners = vertices(spark, data_dir).where("type = 'user'").select(F.col("id").alias("src"))
+    theirs = actions(spark, data_dir).join(learners, "src", "left_semi")
+    return sessions(theirs, longest_break).withColumnRenamed("src", "learner")

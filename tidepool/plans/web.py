@@ -25,6 +25,7 @@ from tidepool.operators.graph import (
     out_degrees,
 )
 from tidepool.operators.iteration import materialize
+from tidepool.operators.neighbourhoods import click_depths, clustering
 from tidepool.operators.pagerank import pagerank, top_ranked, write_ranking
 from tidepool.operators.ppr import ppr_scores as _ppr_scores
 from tidepool.operators.ppr import related
@@ -64,6 +65,17 @@ SELECT line_no, TRY_CAST(p[1] AS BIGINT) AS src, TRY_CAST(p[2] AS BIGINT) AS dst
 WHERE len(p) >= 2 AND regexp_full_match(p[1], '-?[0-9]+') AND regexp_full_match(p[2], '-?[0-9]+')
   AND TRY_CAST(p[1] AS BIGINT) IS NOT NULL AND TRY_CAST(p[2] AS BIGINT) IS NOT NULL
 """
+WEB_PAGE_CLUSTERING_SQL = """
+WITH e AS (SELECT DISTINCT src AS a, dst AS b FROM (
+             SELECT src, dst FROM web_links UNION ALL SELECT dst, src FROM web_links) WHERE src <> dst),
+n AS (SELECT a AS id, count(*) AS neighbours FROM e GROUP BY a),
+t AS (SELECT x.a AS id, count(*) AS triangles
+      FROM e x JOIN e y ON x.b = y.a JOIN e z ON z.a = x.a AND z.b = y.b WHERE x.b < y.b GROUP BY x.a)
+SELECT id, coalesce(neighbours, 0) AS neighbours, coalesce(triangles, 0) AS triangles,
+       CASE WHEN neighbours > 1 THEN coalesce(triangles, 0) / (neighbours * (neighbours - 1) / 2)
+            ELSE 0.0::DOUBLE END AS clustering
+FROM (SELECT src AS id FROM web_links UNION SELECT dst FROM web_links) LEFT JOIN n USING (id) LEFT JOIN t USING (id)
+"""
 
 DEFAULT_SEEDS = (4330, 5730)
 
@@ -291,3 +303,12 @@ def ppr_subgraph_edges(
         F.count(F.lit(1)).alias("edge_count"),
     )
 
+
+def web_click_depth(spark: SparkSession, data_dir: str, seeds: Sequence[int] = DEFAULT_SEEDS) -> DataFrame:
+    """Fewest clicks from each start page to every page that can be reached from it."""
+    return click_depths(web_links(spark, data_dir), seeds)
+
+
+def web_page_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbours, triangles and clustering coefficient of every page."""
+    return clustering(web_links(spark, data_dir))
