@@ -83,11 +83,6 @@ def graph_profile(edges: DataFrame, vertices: DataFrame | None = None) -> DataFr
     )
 
 
-def graph_size(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
-    """One row with vertex_count and edge_count."""
-    return graph_profile(edges, vertices).select("vertex_count", "edge_count")
-
-
 def adjacency(edges: DataFrame) -> DataFrame:
     """Sorted out-neighbour list of every source, repeats kept, with its length."""
     return edges.groupBy("src").agg(

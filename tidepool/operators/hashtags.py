@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 from tidepool.functions.text import hashtags
 
 
-def record_text(records: DataFrame, value: str = "value") -> DataFrame:
-    """Decode the binary record value as UTF-8 text (null stays null)."""
-    return records.withColumn(value, F.col(value).cast("string"))
-
-
 def hashtag_occurrences(
     records: DataFrame, value: str = "value", time: str = "timestamp", keep: tuple[str, ...] = ()
 ) -> DataFrame:
