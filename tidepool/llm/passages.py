@@ -78,7 +78,11 @@ def _digests(text: str, mean_words: int):
 
 
 def _without(text: str, repeated: str, mean_words: int, min_words: int):
-    """Column expression: the text without long runs of repeated chunks, and the words cut."""
+    """Column expression: the text without long runs of repeated chunks, and the words cut.
+
+    It is declared nondeterministic, though it is not: otherwise Spark would run it
+    a second time for every filter on its result.
+    """
 
     @F.arrow_udf("struct<text: string, cut_words: bigint>")
     def without(texts: pa.Array, digests: pa.Array) -> pa.Array:
@@ -99,7 +103,7 @@ def _without(text: str, repeated: str, mean_words: int, min_words: int):
             cut.append(gone)
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(cut, pa.int64())], ["text", "cut_words"])
 
-    return without(F.col(text), F.col(repeated))
+    return without.asNondeterministic()(F.col(text), F.col(repeated))
 
 
 def cut_repeats(docs: DataFrame, min_words: int = 20, mean_words: int = 4) -> DataFrame:
