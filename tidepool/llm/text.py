@@ -2,7 +2,7 @@
 
 Words and punctuation are found on the raw UTF-8 bytes: bytes above 0x7F count
 as letters, so words of every script stay whole. Columns are handled in slices
-of a few megabytes, whatever the batch size, to bound a task's memory.
+of a few hundred kilobytes, whatever the batch size, to bound a task's memory.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 SPACE, WORD, MARK = 0, 1, 2
 _CLASS = np.full(256, MARK, np.uint8)
