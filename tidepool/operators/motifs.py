@@ -8,9 +8,9 @@ The two-edge motifs never pair edges up. For each first edge they look up, in
 a range-count table, how many edges of a vertex (or of a vertex pair) fall at
 or after its time (``at_or_after``), so their cost is a few aggregations and
 joins over the edge table, however hot a vertex is. The four-edge motifs are
-two time-ordered pairs of edges out of two sources (``out_pairs``): the pair
-table is built once per source and joined with itself on the shared targets,
-so no target's whole in-neighbourhood is ever paired with itself.
+two time-ordered pairs of edges out of two sources (``out_pairs``). The pairs of
+each source are listed once; how they interleave with those of other sources is
+counted in the same way, so the edges into a hot target never meet each other.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.graph import restrict_to_vertices, time_slice
+from tidepool.operators.iteration import materialize
 
 MOTIFS = ("converge", "chain", "butterfly", "zigzag")
 
@@ -48,6 +49,7 @@ def at_or_after(
     keys: Sequence[str],
     strict: bool = False,
     buckets: int = 1024,
+    span: tuple[float, float] | None = None,
 ) -> DataFrame:
     """For each distinct query ``(keys, t)``: total weight ``w`` of points with the same keys
     and time ``>= t`` (``> t`` when ``strict``), as column ``n``.
@@ -55,17 +57,18 @@ def at_or_after(
     Times are cut into ``buckets`` equal ranges. A window over a key's buckets
     (at most ``buckets + 1`` rows per key) sums the later buckets, and a window
     over one key-and-bucket sums the later times inside it, so even a key that
-    holds most of the rows is spread over many tasks.
+    holds most of the rows is spread over many tasks. ``span`` is the range of all
+    times, if known.
     """
     keys = list(keys)
     rows = points.select(*keys, "t", F.col("w").cast("long").alias("w")).unionByName(
         queries.select(*keys, "t", F.lit(0).cast("long").alias("w"))
     )
-    span = rows.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
-    if span is None or span.lo is None:
+    lo, hi = span or rows.agg(F.min("t"), F.max("t")).first()
+    if lo is None:
         return queries.select(*keys, "t", F.lit(0).cast("long").alias("n")).distinct()
-    width = (float(span.hi) - float(span.lo)) / buckets or 1.0
-    bucket = F.floor((F.col("t") - F.lit(span.lo)) / F.lit(width)).cast("long")
+    width = (float(hi) - float(lo)) / buckets or 1.0
+    bucket = F.floor((F.col("t") - F.lit(lo)) / F.lit(width)).cast("long")
     per_t = rows.groupBy(*keys, "t").agg(F.sum("w").alias("c")).withColumn("b", bucket)
     per_b = per_t.groupBy(*keys, "b").agg(F.sum("c").alias("cb"))
     later_buckets = per_b.select(
@@ -142,79 +145,104 @@ def _by_source(rows: DataFrame, matches: Column) -> DataFrame:
     )
 
 
-def out_pairs(e: DataFrame) -> DataFrame:
-    """``(a, x, y, tx, ty, m)``: ordered pairs of edges a->x@tx, a->y@ty out of one vertex,
-    with x != y and tx <= ty, and the product of their multiplicities summed."""
-    first = e.select(F.col("src").alias("a"), F.col("dst").alias("x"), F.col("t").alias("tx"),
-                     F.col("m").alias("mx"))
-    second = e.select(F.col("src").alias("a"), F.col("dst").alias("y"), F.col("t").alias("ty"),
-                      F.col("m").alias("my"))
-    return (
-        first.join(second, "a")
-        .where((F.col("x") != F.col("y")) & (F.col("tx") <= F.col("ty")))
-        .groupBy("a", "x", "y", "tx", "ty")
-        .agg(F.sum(F.col("mx") * F.col("my")).alias("m"))
-    )
+def out_pairs(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Pairs of edges a->c at ``u``, a->d at ``v`` with c != d and u <= v, and the bits of a time.
+
+    Times become ranks among all distinct times, from 0. Rows are
+    ``(a, c, d, u, v, m)``, ``m`` being the pairs' number.
+    """
+    e = materialize(collapse(edges))
+    times = e.select(F.lit(0).alias("all"), "t").distinct()
+    later = at_or_after(times.withColumn("w", F.lit(1)), times, ["all"], strict=True)
+    count = later.count()
+    e = e.join(later.select("t", (F.lit(count - 1) - F.col("n")).alias("rank")), "t")
+    first = e.select(F.col("src").alias("a"), F.col("dst").alias("c"), F.col("rank").alias("u"), F.col("m").alias("m_u"))
+    second = e.select(F.col("src").alias("a"), F.col("dst").alias("d"), F.col("rank").alias("v"), F.col("m").alias("m_v"))
+    pairs = first.join(second, "a").where((F.col("c") != F.col("d")) & (F.col("u") <= F.col("v")))
+    return materialize(pairs.select("a", "c", "d", "u", "v", (F.col("m_u") * F.col("m_v")).alias("m"))), count.bit_length()
 
 
-def _pair_sides(edges: DataFrame, sources: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    pairs = out_pairs(collapse(edges))
-    first = pairs
-    if sources is not None:
-        first = pairs.join(sources.select("a"), "a", "left_semi")
-    return first, pairs
+def _interleaved(firsts: DataFrame, seconds: DataFrame, shared: dict[tuple[str, ...], int], bits: int) -> DataFrame:
+    """``(a, matches)``: pairs ``(u, v)`` of ``firsts`` with pairs ``(x, y)`` of ``seconds`` where u <= x <= v <= y.
 
+    ``shared`` lists sets of columns that must be equal in both, with the sign
+    that their matches count with. No two pairs are joined. As x <= y, the
+    matches of ``(u, v)`` number
 
-def butterfly_by_source(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
-    """``(a, matches)`` for a->c@t1, b->d@t2, a->d@t3, b->c@t4; a != b, c != d, t1<=t2<=t3<=t4.
+        #(y >= v) - #(x > v) - #(x < u and y >= v).
 
-    A match is a pair of a (c then d) with a pair of b (d then c): the two pair
-    tables are joined on the target pair. With ``sources``, only matches whose
-    ``a`` is listed there are counted.
+    For the last term the times before ``u`` are cut into at most ``bits`` blocks
+    whose lengths are powers of two, and every second pair is counted under each
+    block that holds its ``x``.
     """
-    first, pairs = _pair_sides(edges, sources)
-    x = first.select("a", F.col("x").alias("c"), F.col("y").alias("d"),
-                     F.col("tx").alias("t1"), F.col("ty").alias("t3"), F.col("m").alias("mx"))
-    y = pairs.select(F.col("a").alias("b"), F.col("x").alias("d"), F.col("y").alias("c"),
-                     F.col("tx").alias("t2"), F.col("ty").alias("t4"), F.col("m").alias("my"))
-    both = x.join(y, ["c", "d"]).where(
-        (F.col("a") != F.col("b")) & (F.col("t1") <= F.col("t2"))
-        & (F.col("t2") <= F.col("t3")) & (F.col("t3") <= F.col("t4"))
+
+    def keys(sign: bool) -> Column:
+        columns = ("a", "c", "d")
+        return F.explode(F.array(*[
+            F.struct(
+                F.lit(i).alias("set"),
+                *[(F.col(c) if c in equal else F.lit(0).cast("long")).alias(f"_{c}") for c in columns],
+                *([F.lit(value).alias("sign")] if sign else []),
+            )
+            for i, (equal, value) in enumerate(shared.items())
+        ])).alias("key")
+
+    def place(level: int, block: Column, t: Column, sign: int = 1) -> Column:
+        return F.struct(
+            F.lit(level).alias("level"), block.cast("long").alias("block"), t.alias("t"), F.lit(sign).alias("part")
+        )
+
+    zero, u, v, x, y = F.lit(0), *map(F.col, "uvuv")
+    held = [place(level, F.shiftright(x, level), y) for level in range(bits + 1)]
+    points = seconds.select(keys(False), "u", "v", F.col("m").alias("w")).select(
+        "key.*", F.explode(F.array(*held, place(-1, zero, x))).alias("at"), "w"
     )
-    return _by_source(both.withColumnRenamed("a", "src"), F.col("mx") * F.col("my"))
+    before = [
+        F.when(F.shiftright(u, level) % 2 == 1, place(level, F.shiftright(u, level) - 1, v, -1)) for level in range(bits)
+    ]
+    asked = F.array_compact(F.array(place(bits, zero, v), place(-1, zero, v + 1, -1), *before))
+    queries = firsts.select("a", keys(True), "u", "v", "m").select("a", "key.*", F.explode(asked).alias("at"), "m")
+    on = ["set", "_a", "_c", "_d", "level", "block"]
+    weight = F.col("m") * F.col("sign") * F.col("at.part")
+    queries = queries.groupBy("a", *on[:4], "at.level", "at.block", "at.t").agg(F.sum(weight).alias("m"))
+    counts = at_or_after(points.select(*on[:4], "at.*", "w"), queries, on, span=(0, 1 << bits))
+    return _by_source(queries.join(counts, [*on, "t"]).withColumnRenamed("a", "src"), F.col("m") * F.col("n"))
 
 
-def zigzag_by_source(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+def butterfly_by_source(edges: DataFrame) -> DataFrame:
+    """``(a, matches)`` for a->c@t1, b->d@t2, a->d@t3, b->c@t4; a != b, c != d, t1<=t2<=t3<=t4."""
+    return _butterfly(*out_pairs(edges))
+
+
+def _butterfly(pairs: DataFrame, bits: int) -> DataFrame:
+    # The second pair goes to d first, then to c.
+    turned = pairs.select("a", F.col("d").alias("c"), F.col("c").alias("d"), "u", "v", "m")
+    return _interleaved(pairs, turned, {("c", "d"): 1, ("a", "c", "d"): -1}, bits)
+
+
+def zigzag_by_source(edges: DataFrame) -> DataFrame:
     """``(a, matches)`` for a->c@t1, b->f@t2, a->d@t3, b->d@t4; a != b; c, d, f distinct;
-    t1<=t2<=t3<=t4.
+    t1<=t2<=t3<=t4."""
+    return _zigzag(*out_pairs(edges))
 
-    A match is a pair of a (c then d) with a pair of b (f then d), joined on the
-    shared later target d. With ``sources``, only matches whose ``a`` is listed
-    there are counted.
-    """
-    first, pairs = _pair_sides(edges, sources)
-    x = first.select("a", F.col("x").alias("c"), F.col("y").alias("d"),
-                     F.col("tx").alias("t1"), F.col("ty").alias("t3"), F.col("m").alias("mx"))
-    y = pairs.select(F.col("a").alias("b"), F.col("x").alias("f"), F.col("y").alias("d"),
-                     F.col("tx").alias("t2"), F.col("ty").alias("t4"), F.col("m").alias("my"))
-    both = x.join(y, "d").where(
-        (F.col("a") != F.col("b")) & (F.col("c") != F.col("f"))
-        & (F.col("t1") <= F.col("t2")) & (F.col("t2") <= F.col("t3")) & (F.col("t3") <= F.col("t4"))
-    )
-    return _by_source(both.withColumnRenamed("a", "src"), F.col("mx") * F.col("my"))
+
+def _zigzag(pairs: DataFrame, bits: int) -> DataFrame:
+    # All second pairs that end in d, without those of a and those that start in c; both kinds overlap.
+    return _interleaved(pairs, pairs, {("d",): 1, ("a", "d"): -1, ("c", "d"): -1, ("a", "c", "d"): 1}, bits)
 
 
 def motif_counts(edges: DataFrame) -> DataFrame:
     """``(motif, matches)``: total matches of the four motifs, zero included."""
+    pairs = out_pairs(edges)
     parts = {
-        "converge": converge_by_source,
-        "chain": chain_by_source,
-        "butterfly": butterfly_by_source,
-        "zigzag": zigzag_by_source,
+        "converge": converge_by_source(edges),
+        "chain": chain_by_source(edges),
+        "butterfly": _butterfly(*pairs),
+        "zigzag": _zigzag(*pairs),
     }
     totals = None
     for name in MOTIFS:
-        one = parts[name](edges).agg(
+        one = parts[name].agg(
             F.lit(name).alias("motif"),
             F.coalesce(F.sum("matches"), F.lit(0)).cast("long").alias("matches"),
         )

@@ -190,7 +190,7 @@ def mooc_motif_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def motif_counts_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated totals of the four motifs, sampling first sources of the four-edge ones."""
+    """Totals of the four motifs as estimates, which here are exact."""
     return M.estimate_motif_counts(motif_slice(spark, data_dir))
 
 
