@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
+from tidepool.functions.text import parse_report_time
 from tidepool.operators.incidents import clean_records, share_by_period, with_year
 from tidepool.plans import incidents as P
 
@@ -25,6 +26,7 @@ def con(sf01):
         (P.gun_share_by_year, P.GUN_SHARE_BY_YEAR_SQL),
         (P.method_share_by_period, P.METHOD_SHARE_BY_DISTRICT_SQL),
         (P.offense_counts_by_year, P.OFFENSE_COUNTS_BY_YEAR_SQL),
+        (P.incident_standard_table, P.INCIDENT_STANDARD_TABLE_SQL),
     ],
 )
 def test_against_sql(spark, sf01, con, job, sql):
@@ -68,3 +70,21 @@ def test_clean_keeps_empty_strings_and_repeats(spark):
     )
     assert clean_records(df).count() == 2
     assert clean_records(df).where(F.col("report_dat") == "").count() == 2
+
+
+def test_report_times_in_two_layouts(spark):
+    valid = {"2013-05-01T14:22:00.000Z": "2013-05-01 14:22:00", "5/1/2013 2:22:00 PM": "2013-05-01 14:22:00",
+             "12/31/2012 12:00:09 AM": "2012-12-31 00:00:09", "05/01/2013 02:22:00 PM": "2013-05-01 14:22:00"}
+    invalid = ["", None, "unknown", "2013-02-30T00:00:00.000Z", "2013-05-01T24:00:00.000Z", "2013-05-01", "13/1/2013 2:22:00 PM",
+               "5/1/2013 0:22:00 AM", "5/1/2013 13:22:00 PM", "5/1/2013 2:60:00 PM", " 5/1/2013 2:22:00 PM", "5/1/2013 2:22:00 pm"]
+    texts = spark.createDataFrame([(t,) for t in [*valid, *invalid]], "text string")
+    got = {r.text: r.time for r in texts.select("text", parse_report_time("text").cast("string").alias("time")).collect()}
+    assert got == valid | dict.fromkeys(invalid)
+
+
+def test_standard_table_sets_invalid_records_aside(spark, sf01, con, tmp_path):
+    kept, rejected = str(tmp_path / "kept"), str(tmp_path / "rejected")
+    P.incident_standard_table(spark, sf01, kept, rejected)
+    assert any(p.name.startswith("year=") for p in (tmp_path / "kept").iterdir())
+    aside = f"SELECT * FROM incidents WHERE ({P._TIME_SQL.format('report_dat')}) IS NULL"
+    assert_same(spark.read.parquet(rejected), con, aside)

@@ -60,6 +60,16 @@ def parse_log_time(c: Column | str) -> Column:
     return F.when(field.rlike(LOG_TIME_PATTERN), parsed)
 
 
+def parse_report_time(c: Column | str) -> Column:
+    """Time written as 2013-05-01T14:22:00.000Z or 5/1/2013 2:22:00 PM, in the session time zone; else null."""
+    field = _col(c)
+    digits = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
+    month_first = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2} [AP]M\z"
+    return F.when(
+        field.rlike(digits), F.try_to_timestamp(field, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"))
+    ).when(field.rlike(month_first), F.try_to_timestamp(field, F.lit("M/d/yyyy h:mm:ss a")))
+
+
 def millis_between(earlier: Column | str, later: Column | str) -> Column:
     """Signed 64-bit difference of two timestamps in milliseconds."""
     return F.unix_millis(_col(later)) - F.unix_millis(_col(earlier))

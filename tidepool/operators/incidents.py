@@ -8,11 +8,12 @@ never pile up in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.text import first_digits
+from tidepool.functions.text import first_digits, parse_report_time
 
 # The six columns the cleaning job keeps, in output order.
 CLEAN_COLUMNS = ("ccn", "report_dat", "offense", "method", "end_date", "district")
@@ -28,6 +29,28 @@ def with_year(df: DataFrame, column: str = "report_dat", name: str = "year") ->
     return df.withColumn(name, first_digits(column))
 
 
+def standard_records(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct typed records with their report year, and the rows without a valid report time.
+
+    Categories lose outer spaces and lower case; the second table is unchanged.
+    """
+    def category(name: str) -> Column:
+        return F.translate(F.trim(name), ascii_lowercase, ascii_uppercase).alias(name)
+
+    time = parse_report_time("report_dat")
+    typed = df.where(time.isNotNull()).select(
+        "ccn",
+        time.alias("report_time"),
+        F.year(time).alias("year"),
+        *map(category, ("shift", "offense", "method")),
+        *("block", "district", "ward", "psa"),
+        parse_report_time("start_date").alias("start_time"),
+        parse_report_time("end_date").alias("end_time"),
+        *("latitude", "longitude"),
+    )
+    return typed.distinct(), df.where(time.isNull())
+
+
 def count_by(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
     """Rows per distinct key combination; null keys form their own groups."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
