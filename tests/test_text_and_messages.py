@@ -14,6 +14,7 @@ from tidepool.operators.hashtags import (
     window_counts,
 )
 from tidepool.operators.messages import message_gaps, message_times
+from tidepool.sources.links import numbered_lines
 
 
 def test_hashtag_rules(spark):
@@ -81,3 +82,18 @@ def test_top_per_window_ties_by_tag(spark):
     tags = spark.createDataFrame([("#b", t), ("#a", t), ("#c", t), ("#c", t)], "hashtag string, ts timestamp")
     top = top_per_window(window_counts(tags), k=2).where(F.minute("window_start") == 0).collect()
     assert [(r.position, r.hashtag, r["count"]) for r in top] == [(1, "#c", 2), (2, "#a", 1)]
+
+
+def test_text_lines_are_numbered_over_files_and_splits(spark, tmp_path):
+    # Made-up log text for the test, with every kind of line end.
+    texts = ["a\r\nb\rc\n\n", "d\x0be\n f \n", "".join(f"line {i}\n" for i in range(500))]
+    for i, text in enumerate(texts):
+        (tmp_path / f"log-{i}.txt").write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        got = sorted(tuple(r) for r in numbered_lines(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = ["a", "b", "c", "", "d\x0be", " f ", *(f"line {i}" for i in range(500))]
+    assert got == list(enumerate(want, 1))

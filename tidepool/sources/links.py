@@ -7,9 +7,11 @@ rejected side table of ``(line_no, line)`` that a job can write out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.operators.iteration import materialize
+
 # The six ASCII whitespace characters: space, tab, LF, VT, FF, CR.
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 _BLANK = r"\A[ \t\n\x0B\f\r]*\z"
@@ -31,6 +33,20 @@ def line_table(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(position, line)``: all text lines of a file or folder, numbered from 1 in file-name order.
+
+    A line ends at a line feed, a carriage return, or a carriage return with a line feed.
+    Ids rise by one inside each split, so a split's lines need only the number of
+    lines before it, which a sum over one row per split gives.
+    """
+    lines = materialize(line_table(spark, path))
+    splits = lines.groupBy("file", "block").agg(F.min("line_no").alias("first"), F.count(F.lit(1)).alias("lines"))
+    before = F.sum("lines").over(Window.orderBy("file", "block")) - F.col("lines")
+    starts = splits.select("file", "block", (before + 1 - F.col("first")).alias("shift"))
+    return lines.join(starts, ["file", "block"]).select((F.col("line_no") + F.col("shift")).alias("position"), "line")
+
+
 def _skipped(line: Column) -> Column:
     return line.rlike(_BLANK) | line.startswith("#")
 
