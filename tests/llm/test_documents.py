@@ -90,6 +90,28 @@ def test_repeated_passages_are_cut_after_their_first_place(spark, odd_rows):
     assert passages.keep_new_text(spark.createDataFrame(rows, DOCS)).count() == len(rows)
 
 
+def test_known_phrases_in_a_new_order_stay(spark):
+    pick = random.Random(21)
+    long, new, later = (" ".join(pick.choices(["red", "green", "blue", "grey"], k=n)) for n in (30_000, 300, 300))
+    rows = [(1, long, "s", "x"), (2, new, "s", "x"), (3, f"{later} {new}", "s", "x")]
+    got = {r.doc_id: r for r in passages.cut_repeats(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [(got[i].text, got[i].cut_words) for i in (1, 2)] == [(long, 0), (new, 0)]
+    assert got[3].text.startswith(later) and 270 <= got[3].cut_words <= 300
+
+
+def test_runs_cover_a_repeated_passage_to_its_last_chunk():
+    import numpy as np
+
+    pick = np.random.default_rng(5)
+    for _ in range(50):
+        words, digest = pick.geometric(0.25, 40), pick.integers(1, 1 << 62, 40)
+        first, end, found = passages.runs(np.zeros(40, int), words, digest, 20)
+        inner_first, inner_end, inner = passages.runs(np.zeros(20, int), words[10:30], digest[10:30], 20)
+        assert set(inner.tolist()) <= set(found.tolist()) and len(set(found.tolist())) == len(found)
+        assert {i for a, b in zip(inner_first, inner_end) for i in range(a, b)} == set(range(20))
+        assert all(words[a:b].sum() >= 20 for a, b in zip(first, end))
+
+
 def test_chunks_resist_insertions():
     import numpy as np
 

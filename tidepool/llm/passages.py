@@ -3,9 +3,10 @@
 A gear hash rolls over the bytes of a text; a chunk starts at each word where the
 hash of the 16 bytes up to it is small. The cuts depend on nearby text only, so
 an insertion changes the chunks that it touches and no others, and a passage has
-the same inner chunks wherever it stands. Chunks are compared by a 64-bit
-digest. Each keeps its place in the document of smallest id; elsewhere, runs of
-repeated chunks of at least ``min_words`` words are cut out.
+the same inner chunks wherever it stands. Single chunks are short and common, so
+passages are compared by runs of neighbouring chunks that hold at least
+``min_words`` words, each by a 64-bit digest. A run keeps its place in the
+document of smallest id; elsewhere it is cut out.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from tidepool.llm.text import BLANK, text_slices
 _GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, dtype=np.uint32)
 _POWER = np.random.default_rng(8).integers(1, 1 << 63, 4096, dtype=np.uint64) | np.uint64(1)
 _BYTE = np.random.default_rng(9).integers(1, 1 << 63, 256, dtype=np.uint64)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_STEP = 0xD1342543DE82EF95
 NO_ID = (1 << 63) - 1
 
 
@@ -58,14 +61,46 @@ def chunks(data: np.ndarray, offsets: np.ndarray, mean_words: int = 4):
     return np.searchsorted(offsets, start, "right") - 1, start, end, words, digest
 
 
-def _digests(text: str, mean_words: int):
-    """Column expression: the distinct chunk digests of each text."""
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the power of 0 to ``n - 1``, modulo 2^64."""
+    factors = np.full(n, base, np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors, dtype=np.uint64)
+
+
+def runs(text: np.ndarray, words: np.ndarray, digest: np.ndarray, min_words: int):
+    """Shortest runs of a text's neighbouring chunks with ``min_words`` words: ``(first, end, digest)``.
+
+    There is one from each chunk on and one up to each chunk, so that the runs
+    inside a repeated passage cover all of its whole chunks. Which they are
+    depends on their own chunks only. Equal runs stand in the order of the text.
+    """
+    n = len(words)
+    before = np.concatenate([[0], np.cumsum(words)])
+    places = np.arange(n)
+    ends = np.searchsorted(before, before[:-1] + min_words)
+    onward = np.flatnonzero(ends <= np.searchsorted(text, text, "right"))
+    firsts = np.searchsorted(before, before[1:] - min_words, "right") - 1
+    upto = np.flatnonzero(firsts >= np.searchsorted(text, text))
+    upto = upto[ends[firsts[upto]] != upto + 1]
+    first, end = np.concatenate([places[onward], firsts[upto]]), np.concatenate([ends[onward], upto + 1])
+    value = digest.view(np.uint64)
+    value = (value ^ (value >> np.uint64(29))) * _MIX
+    value = (value ^ (value >> np.uint64(32))) * _powers(_STEP, n)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value, dtype=np.uint64)])
+    return first, end, ((total[end] - total[first]) * _powers(pow(_STEP, -1, 1 << 64), n)[first]).view(np.int64)
+
+
+def _digests(text: str, mean_words: int, min_words: int):
+    """Column expression: the distinct digests of each text's runs of chunks."""
 
     @F.arrow_udf("array<bigint>")
     def digests(texts: pa.Array) -> pa.Array:
         out = []
         for data, offsets in text_slices(texts):
-            row, *_, digest = chunks(data, offsets, mean_words)
+            row, _, _, words, digest = chunks(data, offsets, mean_words)
+            first, _, digest = runs(row, words, digest, min_words)
+            row = row[first]
             order = np.lexsort((digest, row))
             row, digest = row[order], digest[order]
             new = np.ones(len(row), bool)
@@ -78,7 +113,7 @@ def _digests(text: str, mean_words: int):
 
 
 def _without(text: str, repeated: str, mean_words: int, min_words: int):
-    """Column expression: the text without long runs of repeated chunks, and the words cut.
+    """Column expression: the text without repeated runs of chunks, and the words cut.
 
     It is declared nondeterministic, though it is not: otherwise Spark would run it
     a second time for every filter on its result.
@@ -89,18 +124,16 @@ def _without(text: str, repeated: str, mean_words: int, min_words: int):
         kept, cut = [], []
         for text, elsewhere in zip(texts, digests, strict=True):
             data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-            _, start, end, words, digest = chunks(data, np.array([0, len(data)]), mean_words)
-            known = np.isin(digest, elsewhere.values.to_numpy(zero_copy_only=False)) if elsewhere.is_valid else np.zeros(len(digest), bool)
-            first = np.zeros(len(digest), bool)
-            first[np.unique(digest, return_index=True)[1]] = True
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], known | ~first, [0]]).astype(np.int8)))
-            keep, gone = np.ones(len(data), bool), 0
-            for a, b in edges.reshape(-1, 2).tolist():
-                if (n := int(words[a:b].sum())) >= min_words:
-                    keep[start[a] : end[b - 1]] = False
-                    gone += n
-            kept.append(data[keep].tobytes().decode() if gone else text.as_py())
-            cut.append(gone)
+            row, start, end, words, digest = chunks(data, np.array([0, len(data)]), mean_words)
+            first, last, digest = runs(row, words, digest, min_words)
+            again = np.ones(len(digest), bool)
+            again[np.unique(digest, return_index=True)[1]] = False
+            if elsewhere.is_valid:
+                again |= np.isin(digest, elsewhere.values.to_numpy(zero_copy_only=False))
+            depth = np.bincount(first[again], minlength=len(words) + 1) - np.bincount(last[again], minlength=len(words) + 1)
+            gone = np.cumsum(depth)[:-1] > 0
+            kept.append(data[np.repeat(~gone, end - start)].tobytes().decode() if gone.any() else text.as_py())
+            cut.append(int(words[gone].sum()))
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(cut, pa.int64())], ["text", "cut_words"])
 
     return without.asNondeterministic()(F.col(text), F.col(repeated))
@@ -109,15 +142,15 @@ def _without(text: str, repeated: str, mean_words: int, min_words: int):
 def cut_repeats(docs: DataFrame, min_words: int = 20, mean_words: int = 4) -> DataFrame:
     """``docs`` with repeated passages cut from column ``text``, plus ``cut_words``.
 
-    A chunk counts as repeated where a document of smaller ``doc_id``, or an
-    earlier place of the same text, has it too; rows of one ``doc_id`` count as
-    one document, and null ids come last. Runs of repeated chunks with at least
-    ``min_words`` words go; a repeated passage of over 50 words has such a run in
-    all but about one case in a thousand, and up to a few words at its ends stay.
+    A run of chunks with at least ``min_words`` words goes where a document of
+    smaller ``doc_id``, or an earlier place of the same text, has the whole run
+    too; rows of one ``doc_id`` count as one document, and null ids come last. A
+    repeated passage of over 50 words has such a run in all but about one case in
+    a thousand, and up to a few words at its ends stay.
     Null texts stay null. All other columns stay, in order.
     """
     key = F.coalesce("doc_id", F.lit(NO_ID))
-    found = docs.select(key.alias("doc"), F.explode(_digests("text", mean_words)).alias("digest"))
+    found = docs.select(key.alias("doc"), F.explode(_digests("text", mean_words, min_words)).alias("digest"))
     firsts = (
         found.groupBy("digest")
         .agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
