@@ -70,6 +70,20 @@ def test_main_text_without_article_goes_by_words_and_links():
     assert html.main_text(page) == "\n\n".join([prose.strip()] * 2)
 
 
+@pytest.mark.parametrize("words", [12, 40, 500])
+@pytest.mark.parametrize("before", ["<h2><a href=/t>A linked title</a></h2>", "<ul><li><a>Home</a><li><a>News</a></ul>"])
+@pytest.mark.parametrize("after", ["", "<h2>History</h2>", "<p>More of it</p>"])
+@pytest.mark.parametrize("part", ["article", "div"])
+def test_long_blocks_after_links_stay(words, before, after, part):
+    prose = " ".join(["word"] * words)
+    assert prose in html.main_text(f"<{part}>{before}<p>{prose}</p>{after}</{part}>").split("\n\n")
+
+
+def test_short_lines_among_links_go():
+    assert html.main_text("<div><a>Home</a></div><div>All rights reserved</div>") == ""
+    assert html.main_text("<article><h2><a>Title</a></h2><p>Short text</p></article>") == "Title\n\nShort text"
+
+
 @pytest.mark.parametrize("page", [None, "", " ", "<", "<p", "<script>x", "</div></article>", "<!--"])
 def test_pages_without_text(page):
     assert html.main_text(page) in ("", "<")

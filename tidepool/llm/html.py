@@ -47,6 +47,13 @@ EXAMPLES = """
 5 0.5 30 0.0 0 0.0 1 1
 140 0.02 75 0.0 3 1.0 1 1
 3 1.0 3 1.0 2 1.0 1 1
+300 0.0 5 1.0 1 0.0 1 1
+40 0.0 3 1.0 0 0.0 1 1
+5 0.0 6 1.0 2 0.0 1 1
+3 0.0 1 1.0 0 0.0 1 1
+4 0.0 60 0.0 3 1.0 1 1
+4 0.0 3 1.0 3 1.0 1 1
+4 0.0 12 1.0 2 0.0 1 1
 2 1.0 0 0.0 3 1.0 -1 0
 3 1.0 2 1.0 9 0.0 -1 0
 25 0.0 3 1.0 9 0.0 -1 0
@@ -61,6 +68,8 @@ EXAMPLES = """
 20 0.9 5 1.0 4 1.0 0 0
 35 0.8 60 0.0 10 1.0 0 0
 4 0.0 3 1.0 0 0.0 0 0
+5 0.0 12 1.0 0 0.0 0 0
+5 0.0 1 1.0 3 1.0 0 0
 12 0.6 70 0.0 0 0.0 0 0
 8 0.0 3 1.0 70 0.0 0 1
 6 0.0 60 0.0 50 0.0 0 1
@@ -71,6 +80,16 @@ EXAMPLES = """
 25 0.2 80 0.0 30 0.0 0 1
 110 0.05 45 0.1 3 1.0 0 1
 15 0.0 30 0.1 25 0.0 0 1
+300 0.0 5 1.0 1 0.0 0 1
+40 0.0 3 1.0 0 0.0 0 1
+20 0.0 6 1.0 2 0.0 0 1
+60 0.0 1 1.0 2 0.0 0 1
+25 0.0 1 1.0 0 0.0 0 1
+60 0.0 12 1.0 0 0.0 0 1
+3 0.0 4 1.0 4 0.0 0 1
+4 0.0 2 0.0 0 0.0 0 1
+4 0.0 60 0.0 3 1.0 0 1
+3 0.0 2 0.0 5 1.0 0 1
 """
 
 
