@@ -79,6 +79,23 @@ def test_long_blocks_after_links_stay(words, before, after, part):
     assert prose in html.main_text(f"<{part}>{before}<p>{prose}</p>{after}</{part}>").split("\n\n")
 
 
+@pytest.mark.parametrize("name", ["wrap has-sidebar", "with-nav", "no-comments", "hasSidebar", "content-sidebar", "layout--with-right-sidebar", "page-header-wrap"])
+@pytest.mark.parametrize("part", ["article", "main"])
+def test_articles_in_layout_wrappers_stay(name, part):
+    assert html.main_text(f'<div class="{name}"><div><{part}><p>Some text</p></{part}></div></div>') == "Some text"
+
+
+@pytest.mark.parametrize(
+    "opening", ['<div class="comments">', '<section id="related-posts">', '<div role="complementary">', "<aside>", '<aside><div class="sidebar">', '<article><div class="sidebar">']
+)
+def test_articles_in_other_parts_go(opening):
+    assert html.main_text(f"{opening}<article><p>Some text</p></article>") == ""
+
+
+def test_wrappers_named_after_missing_parts_hold_text():
+    assert html.main_text(f'<div class="no-sidebar"><p>{"word " * 30}</p></div>') == " ".join(["word"] * 30)
+
+
 def test_short_lines_among_links_go():
     assert html.main_text("<div><a>Home</a></div><div>All rights reserved</div>") == ""
     assert html.main_text("<article><h2><a>Title</a></h2><p>Short text</p></article>") == "Title\n\nShort text"

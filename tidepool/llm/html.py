@@ -35,6 +35,11 @@ ASIDE_NAMES = set(
     " notice notification pagination popup promo promotion recommended related replies respond search share sharing sidebar signup"
     " social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Those of them whose articles are other texts than the page's own.
+OTHER_ITEMS = set("comment comments disqus recommended related replies respond".split())
+#: Places of text: in a part that only a class or id names as an aside, and in any other aside.
+NAMED_ASIDE, OTHER_PART = -1, -2
+_LACKS_OR_HAS = re.compile(r"(?<![a-z])(?:has|with|no)[-_]\S*")
 
 #: Labelled blocks: words, link share, words and link share of the block before, of the block after,
 #: place (1 article, 0 unnamed, -1 other part), and 1 for main text.
@@ -96,6 +101,12 @@ EXAMPLES = """
 _BROKEN_OFF = re.compile(r"<[A-Za-z/!?][^<>]*\Z")
 
 
+def _names(*values: str | None) -> set[str]:
+    """Words of attribute values; what follows has-, with- or no- in a name tells of another part."""
+    split = (re.sub(r"([a-z])([A-Z])", r"\1-\2", value or "").lower() for value in values)
+    return {word for value in split for word in re.findall(r"[a-z]+", _LACKS_OR_HAS.sub("", value))}
+
+
 class _Blocks(HTMLParser):
     """Collects ``(text, words, words in links, place)`` of each block of a page."""
 
@@ -111,18 +122,23 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         words = "".join(self.text).split()
         if words:
-            self.found.append((" ".join(words), len(words), len(" ".join(self.linked).split()), self.open[-1][1] if self.open else 0))
+            self.found.append((" ".join(words), len(words), len(" ".join(self.linked).split()), max(-1, self.open[-1][1]) if self.open else 0))
         self.text, self.linked = [], []
 
     def _place(self, tag: str, attrs: dict[str, str | None]) -> int:
         parent, inside = self.open[-1] if self.open else ("", 0)
         if tag in ("article", "main"):
-            return 1 if inside >= 0 or parent == "form" else -1
-        names = {w for key in ("class", "id", "role") for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", attrs.get(key) or "").lower())}
-        if tag in ASIDE or names & ASIDE_NAMES and tag not in ("html", "body"):
-            return -1
+            # Layout wrappers are often named after a part beside the article; inside an article, such a part holds other items.
+            wrapped = inside == NAMED_ASIDE and all(t != "article" for t, _ in self.open)
+            return 1 if inside >= 0 or wrapped or parent == "form" else inside
+        named, role = _names(attrs.get("class"), attrs.get("id")), _names(attrs.get("role"))
+        if tag in ASIDE or (named | role) & ASIDE_NAMES and tag not in ("html", "body"):
+            layout = tag in ("div", "section") and not role & ASIDE_NAMES and not named & OTHER_ITEMS
+            return min(inside, NAMED_ASIDE if layout else OTHER_PART)
         # An article's own header holds its title; other headers belong to the site.
-        return -1 if inside == 0 and (tag == "header" or "header" in names and tag == "div") else inside
+        if inside == 0 and tag == "header":
+            return OTHER_PART
+        return NAMED_ASIDE if inside == 0 and "header" in named | role and tag == "div" else inside
 
     def handle_starttag(self, tag, attrs):
         if tag in HIDDEN:
