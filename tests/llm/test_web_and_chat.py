@@ -168,3 +168,9 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 0.9 * 20 * len(got)
     few = neighbours.nearest(table.where("id < 4"), table)
     assert few.count() == 12 and neighbours.nearest(table.limit(0), table).count() == 0
+
+
+def test_search_effort_grows_with_the_graph():
+    sizes = [neighbours.effort(n) for n in (0, 10_000, 50_000, 1_000_000)]
+    assert sizes[0] == sizes[1] == (20, 200)
+    assert all(a < b for low, high in zip(sizes[1:], sizes[2:]) for a, b in zip(low, high))

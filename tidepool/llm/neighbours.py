@@ -180,11 +180,13 @@ def _walk(width: int):
     return offers, merge
 
 
-def search_graph(nodes: DataFrame, links: DataFrame, start: DataFrame, width: int = 200, step: int = 48, rounds: int = 12) -> DataFrame:
+def search_graph(nodes: DataFrame, links: DataFrame, start: DataFrame, width: int = 200, rounds: int = 12) -> DataFrame:
     """Walk the graph from each node of ``start(node)``; returns ``(node, near)``, up to ``width`` best nodes each.
 
     A walk ends when the neighbours of all its best nodes were looked at, or after ``rounds`` steps.
+    Wider walks take longer steps, not more of them.
     """
+    step = max(1, width * 6 // 25)
     offers, merge = _walk(width)
     codes = nodes.select(F.col("node").alias("near"), "code")
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -215,18 +217,28 @@ def search_graph(nodes: DataFrame, links: DataFrame, start: DataFrame, width: in
     return beams.select("node", F.explode("beam.near").alias("near"))
 
 
+def effort(count: int, links: int = 20) -> tuple[int, int]:
+    """Links of each node and width of a walk among ``count`` nodes.
+
+    Both grow with the graph: with fixed ones, walks miss more and more neighbours.
+    """
+    growth = max(1.0, count / 10_000)
+    return ceil(links * growth**0.3), ceil(200 * growth**0.5)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, links: int = 20) -> DataFrame:
     """The ``k`` nearest other rows of ``vectors(id, vector)`` for each ``queries(id)`` among them.
 
     Returns ``(query_id, rank, id, score)``, nearest first by inner product in
     double precision, ties to the smaller id; fewer rows where there are fewer
-    candidates. Rows that :func:`usable` leaves out neither ask nor answer.
+    candidates. ``links`` is the number for small tables. Rows that :func:`usable` leaves out neither ask nor answer.
     Repeated ids count once for each different vector.
     """
     good = usable(vectors).select("id", "vector").distinct()
     nodes = _nodes(good, k + 1)
     asked = materialize(good.join(queries.select("id").distinct(), "id").join(nodes.select("vector", "node"), "vector").select(F.col("id").alias("query_id"), "node"))
-    found = search_graph(nodes, neighbour_graph(nodes, links), asked.select("node").distinct())
+    links, width = effort(nodes.count(), links)
+    found = search_graph(nodes, neighbour_graph(nodes, links), asked.select("node").distinct(), width)
     product = F.aggregate(
         F.zip_with("_own", "vector", lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0), lambda total, x: total + x
     )
