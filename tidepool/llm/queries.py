@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import benchmark, html, language, mixing, neighbours, passages, quality, simhash, warc
+from tidepool.llm import benchmark, html, language, mixing, neighbours, passages, quality, ranking, simhash, warc
 from tidepool.session import scratch_path
 from tidepool.sources.tables import read_table
 
@@ -77,3 +77,10 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     vectors = read_table(spark, sf_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     found = neighbours.nearest(vectors, vectors.where("id % 20 = 0"))
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def benchmark_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that answer each benchmark item best, by full-text search."""
+    return ranking.rank_documents(
+        read_table(spark, sf_dir, "documents", "doc_id", "text"), read_table(spark, sf_dir, "benchmark", "item_id", "text")
+    )
