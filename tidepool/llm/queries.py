@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import benchmark, html, language, mixing, neighbours, passages, quality, ranking, simhash, warc
+from tidepool.llm import benchmark, html, language, minhash, mixing, neighbours, passages, quality, ranking, simhash, warc
 from tidepool.session import scratch_path
 from tidepool.sources.tables import read_table
 
@@ -84,3 +84,8 @@ def benchmark_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ranking.rank_documents(
         read_table(spark, sf_dir, "documents", "doc_id", "text"), read_table(spark, sf_dir, "benchmark", "item_id", "text")
     )
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    return minhash.near_duplicates(read_table(spark, sf_dir, "documents", "doc_id", "text"), width=3, percent=85)

@@ -24,6 +24,8 @@ for _first, _last in ("09", "AZ", "az"):
 
 #: ASCII white space, by byte.
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: Kinds by which only white space separates tokens.
+UNBROKEN = np.where(BLANK, SPACE, WORD).astype(np.uint8)
 
 _random = np.random.default_rng(42)
 _BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -58,12 +60,15 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[np.
         row = stop
 
 
-def tokenize(data: np.ndarray, offsets: np.ndarray) -> Tokens:
-    """Split a slice into runs of letters and digits, and runs of other visible characters."""
+def tokenize(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = _CLASS) -> Tokens:
+    """Split a slice into runs of bytes of one kind, without those of white space.
+
+    By default these are runs of letters and digits, and of other visible characters.
+    """
     if not len(data):
         none = np.zeros(0, np.int64)
         return Tokens(none, none, none, none, none.astype(np.uint64))
-    kind = _CLASS[data]
+    kind = kinds[data]
     first = np.ones(len(data), bool)
     first[1:] = kind[1:] != kind[:-1]
     first[offsets[:-1][offsets[:-1] < len(data)]] = True
