@@ -20,7 +20,7 @@ PAGES = "page_id bigint, url string, html string, type string"
 def read_captures(spark, rows, least=0):
     path, boundary = scratch_path(spark, "archive"), warc.new_boundary()
     warc.write_captures(spark.createDataFrame(rows, PAGES), path, boundary, least)
-    return warc.assemble(warc.read_records(spark, path, boundary))
+    return warc.read_records(spark, path, boundary)
 
 
 def test_archive_round_trip(spark):
@@ -41,7 +41,7 @@ def test_archive_round_trip(spark):
         digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
         want[page, len(data), digest, "revisit" if again else "response", first[text or ""] if again else None] += 1
     assert got == want
-    whole = {r.metadata: r for r in captures.collect()}
+    whole = {r.metadata: r for r in warc.assemble(captures).collect()}
     assert bytes(whole["page-id: 1\r\n"].response.payload).decode() == tricky
     assert whole["page-id: 5\r\n"].request.startswith("GET /x?q=1 HTTP/1.1\r\nHost: a.example\r\n")
     assert all(r.response is not None and r.request for r in whole.values())
@@ -51,7 +51,7 @@ def test_small_payloads_are_stored_again(spark):
     rows = [(1, "u", "abc", None), (2, "u", "abc", None), (3, "u", "abcdef", None), (4, "u", "abcdef", None)]
     got = {r.page_id: r.refers_to for r in warc.page_captures(read_captures(spark, rows, 4)).collect()}
     assert got == {1: None, 2: None, 3: None, 4: 3}
-    assert read_captures(spark, []).count() == 0
+    assert warc.assemble(read_captures(spark, [])).count() == 0
 
 
 def test_main_text_of_an_article():

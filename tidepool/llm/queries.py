@@ -23,7 +23,7 @@ def web_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive every page as WARC captures, and list the captures read back."""
     path, boundary = scratch_path(spark, "archive"), warc.new_boundary()
     warc.write_captures(read_table(spark, sf_dir, "pages", "page_id", "url", "html"), path, boundary)
-    return warc.page_captures(warc.assemble(warc.read_records(spark, path, boundary)))
+    return warc.page_captures(warc.read_records(spark, path, boundary))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

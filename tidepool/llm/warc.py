@@ -138,15 +138,11 @@ def read_records(spark: SparkSession, path: str, boundary: str) -> DataFrame:
     )
 
 
-def assemble(records: DataFrame) -> DataFrame:
-    """One nested row per capture: ``(capture_id, url, request, response, metadata)``.
+_RESPONSE = ("type", "refers_to", "http_headers", "payload", "payload_bytes", "payload_digest")
 
-    Records belong to the capture that their ``concurrent_to`` names, or else to
-    their own. ``response`` has ``type`` (response or revisit), ``refers_to``,
-    ``http_headers``, ``payload``, ``payload_bytes`` and ``payload_digest``; those
-    of a revisit describe the payload that it refers to. A missing record leaves
-    nulls. Of several of one kind the one of smallest id counts.
-    """
+
+def _captures(records: DataFrame) -> DataFrame:
+    """One flat row per capture, so that what a query leaves out is not shuffled."""
     text = F.col("block").cast("string")
     answer = F.col("type").isin("response", "revisit")
     head = F.substring_index(text, GAP, 1)
@@ -155,7 +151,7 @@ def assemble(records: DataFrame) -> DataFrame:
     stored = F.col("type") == "response"
     parts = records.withColumns(
         {
-            "headers": F.when(answer, head),
+            "http_headers": F.when(answer, head),
             "payload": F.when(stored, payload),
             "payload_bytes": F.when(stored, F.octet_length(payload).cast("bigint")).when(answer & (told != ""), told.cast("bigint")),
             "payload_digest": F.when(stored, sha1_base32(payload)).when(answer, F.col("digest")),
@@ -166,32 +162,39 @@ def assemble(records: DataFrame) -> DataFrame:
     def of(kind: Column, name: str) -> Column:
         return F.min_by(name, F.when(kind, F.col("record_id")))
 
-    columns = ("type", "refers_to", "headers", "payload", "payload_bytes", "payload_digest")
     request, metadata = F.col("type") == "request", F.col("type") == "metadata"
-    captures = parts.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id")).agg(
+    return parts.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id")).agg(
         F.min("url").alias("url"),
-        of(request, "text").alias("_request"),
-        of(metadata, "text").alias("_metadata"),
-        *[of(answer, c).alias(f"_{c}") for c in columns],
-    )
-    return captures.select(
-        "capture_id",
-        "url",
-        F.col("_request").alias("request"),
-        F.struct(*[F.col(f"_{c}").alias("http_headers" if c == "headers" else c) for c in columns]).alias("response"),
-        F.col("_metadata").alias("metadata"),
+        of(request, "text").alias("request"),
+        of(metadata, "text").alias("metadata"),
+        *[of(answer, c).alias(c) for c in _RESPONSE],
     )
 
 
-def page_captures(captures: DataFrame) -> DataFrame:
-    """The page facts of assembled captures: ``(page_id, payload_bytes, payload_digest, record_type, refers_to, url)``."""
+def assemble(records: DataFrame) -> DataFrame:
+    """One nested row per capture: ``(capture_id, url, request, response, metadata)``.
+
+    Records belong to the capture that their ``concurrent_to`` names, or else to
+    their own. ``response`` has ``type`` (response or revisit), ``refers_to``,
+    ``http_headers``, ``payload``, ``payload_bytes`` and ``payload_digest``; those
+    of a revisit describe the payload that it refers to. A missing record leaves
+    nulls. Of several of one kind the one of smallest id counts.
+    """
+    return _captures(records).select("capture_id", "url", "request", F.struct(*_RESPONSE).alias("response"), "metadata")
+
+
+def page_captures(records: DataFrame) -> DataFrame:
+    """The page facts of an archive's captures: ``(page_id, payload_bytes, payload_digest, record_type, refers_to, url)``.
+
+    Records are joined as in :func:`assemble`; payloads stay where they are read.
+    """
     page = F.regexp_extract("metadata", r"(?m)^page-id: (-?\d+)", 1)
-    first = F.regexp_extract("response.refers_to", r"^<urn:capture:(-?\d+):", 1)
-    return captures.select(
+    first = F.regexp_extract("refers_to", r"^<urn:capture:(-?\d+):", 1)
+    return _captures(records).select(
         F.when(page != "", page.cast("bigint")).alias("page_id"),
-        "response.payload_bytes",
-        "response.payload_digest",
-        F.col("response.type").alias("record_type"),
+        "payload_bytes",
+        "payload_digest",
+        F.col("type").alias("record_type"),
         F.when(first != "", first.cast("bigint")).alias("refers_to"),
         "url",
     )
