@@ -12,6 +12,8 @@ Links and walks use vectors in half precision; final scores are exact.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
 from math import ceil, log2
 
 import numpy as np
@@ -24,20 +26,34 @@ from pyspark.sql.window import Window
 from tidepool.operators.iteration import materialize
 
 CELL = 512
-_LINKS = pa.list_(pa.struct([("node", pa.int64()), ("near", pa.int64()), ("score", pa.float32())]))
+#: Most elements of lists that a task works on at once.
+SLICE = 1 << 14
 _LINKS_DDL = "array<struct<node: bigint, near: bigint, score: float>>"
-_BEAM = pa.list_(pa.struct([("near", pa.int64()), ("score", pa.float32()), ("seen", pa.bool_())]))
-_BEAM_DDL = "array<struct<near: bigint, score: float, seen: boolean>>"
+_OFFERS_DDL = "array<struct<near: bigint, score: float>>"
+_STEP_DDL = "struct<beam: array<struct<near: bigint, score: float, seen: boolean>>, next: array<bigint>, worst: float>"
 
 
-def _spans(lists: pa.Array) -> tuple[pa.Array, list[tuple[int, int]]]:
-    """The elements of all lists end to end, and where each list's begin and end."""
-    ends = np.cumsum(np.asarray(lists.value_lengths().fill_null(0)))
-    return lists.flatten(), list(zip(np.append(0, ends[:-1]).tolist(), ends.tolist(), strict=True)) if len(ends) else []
+def _slices(lists: pa.Array) -> Iterator[tuple[int, int, pa.Array, list[tuple[int, int]]]]:
+    """Yield a few rows of lists at a time, so that a task's memory doesn't grow with its batches.
+
+    Each time these are the first row and the one after the last, the elements
+    of their lists end to end, and where each list's begin and end.
+    """
+    ends = np.append(0, np.cumsum(np.asarray(lists.value_lengths().fill_null(0))))
+    row = 0
+    while row < len(lists):
+        stop = max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE, "right")) - 1)
+        cuts = (ends[row : stop + 1] - ends[row]).tolist()
+        yield row, stop, lists.slice(row, stop - row).flatten(), list(zip(cuts[:-1], cuts[1:], strict=True))
+        row = stop
 
 
-def _vectors(codes: pa.Array, rows: int) -> np.ndarray:
-    return np.frombuffer(b"".join(codes.to_pylist()), np.float16).astype(np.float32).reshape(rows, -1)
+def _vectors(codes: pa.Array) -> np.ndarray:
+    """Half-precision codes of equal length as rows of a matrix."""
+    if not len(codes):
+        return np.zeros((0, 1), np.float32)
+    begin, end = np.frombuffer(codes.buffers()[1], np.int32)[[codes.offset, codes.offset + len(codes)]]
+    return np.frombuffer(codes.buffers()[2], np.float16, (end - begin) // 2, begin).astype(np.float32).reshape(len(codes), -1)
 
 
 def _links(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Array:
@@ -83,31 +99,32 @@ def _best(links: DataFrame, k: int) -> DataFrame:
     return merged.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= k).drop("_rank")
 
 
-def _first_links(nodes: DataFrame, count: int, k: int, rounds: int, seed: int) -> DataFrame:
+def _first_links(nodes: DataFrame, number: int, k: int, rounds: int, seed: int) -> DataFrame:
     """Each node's best neighbours within cells cut by random planes, for several sets of planes.
 
     Cells that hold more than ``CELL`` nodes are dealt out at random.
     """
-    planes = max(0, ceil(log2(max(count, 1) / CELL))) + 1 if count > CELL else 0
+    planes = max(0, ceil(log2(max(number, 1) / CELL))) + 1 if number > CELL else 0
 
     @F.arrow_udf("array<bigint>")
     def cells(codes: pa.Array) -> pa.Array:
-        values = _vectors(codes, len(codes))
+        values = _vectors(codes)
         random = np.random.default_rng(seed)
         sides = [values @ random.normal(size=(values.shape[1], planes)) > 0 for _ in range(rounds)]
         return pa.array(np.stack([s @ (1 << np.arange(planes)) for s in sides], axis=1).tolist(), pa.list_(pa.int64()))
 
     @F.arrow_udf(_LINKS_DDL)
     def nearest(groups: pa.Array) -> pa.Array:
-        flat, spans = _spans(groups)
-        ids, values, found = np.asarray(flat.field("node")), _vectors(flat.field("code"), len(flat)), []
-        for a, b in spans:
-            scores = values[a:b] @ values[a:b].T
-            np.fill_diagonal(scores, -np.inf)
-            width = min(k, b - a - 1)
-            near = np.argpartition(-scores, width - 1, axis=1)[:, :width] if width > 0 else np.zeros((b - a, 0), int)
-            own = np.repeat(np.arange(b - a), near.shape[1])
-            found.append((ids[a + own], ids[a + near.ravel()], scores[own, near.ravel()]))
+        found = []
+        for _, _, flat, spans in _slices(groups):
+            ids, values = np.asarray(flat.field("node")), _vectors(flat.field("code"))
+            for a, b in spans:
+                scores = values[a:b] @ values[a:b].T
+                np.fill_diagonal(scores, -np.inf)
+                width = min(k, b - a - 1)
+                near = np.argpartition(-scores, width - 1, axis=1)[:, :width] if width > 0 else np.zeros((b - a, 0), int)
+                own = np.repeat(np.arange(b - a), near.shape[1])
+                found.append((ids[a + own], ids[a + near.ravel()], scores[own, near.ravel()]))
         return _links(found)
 
     placed = nodes.select("node", "code", F.posexplode(cells("code")).alias("round", "cell"))
@@ -128,22 +145,26 @@ def _both_ways(links: DataFrame, k: int, seed: int) -> DataFrame:
 
 def _introduce(groups: pa.Array) -> pa.Array:
     """Pairs of one node's neighbours that beat the first one's worst link."""
-    flat, spans = _spans(groups)
-    ids, floor = np.asarray(flat.field("near")), np.asarray(flat.field("worst"))
-    fresh, values, found = np.asarray(flat.field("fresh")), _vectors(flat.field("code"), len(flat)), []
-    for a, b in spans:
-        scores = values[a:b] @ values[a:b].T
-        np.fill_diagonal(scores, -np.inf)
-        i, j = np.nonzero((scores > floor[a:b, None]) & (fresh[a:b, None] | fresh[a:b]))
-        found.append((ids[a + i], ids[a + j], scores[i, j]))
+    found = []
+    for _, _, flat, spans in _slices(groups):
+        ids, floor = np.asarray(flat.field("near")), np.asarray(flat.field("worst"))
+        fresh, values = flat.field("fresh").to_numpy(zero_copy_only=False), _vectors(flat.field("code"))
+        for a, b in spans:
+            scores = values[a:b] @ values[a:b].T
+            np.fill_diagonal(scores, -np.inf)
+            i, j = np.nonzero((scores > floor[a:b, None]) & (fresh[a:b, None] | fresh[a:b]))
+            found.append((ids[a + i], ids[a + j], scores[i, j]))
     return _links(found)
 
 
-def neighbour_graph(nodes: DataFrame, k: int = 20, rounds: int = 4, seed: int = 0) -> DataFrame:
-    """Links ``(node, near, score, fresh)`` from each node to about its ``k`` best neighbours, by NN-descent."""
+def neighbour_graph(nodes: DataFrame, k: int = 20, settled: float = 0.02, seed: int = 0) -> DataFrame:
+    """Links ``(node, near, score, fresh)`` from each node to about its ``k`` best neighbours, by NN-descent.
+
+    Rounds go on until one renews no more than the share ``settled`` of all links.
+    """
     introduce = F.arrow_udf(_introduce, _LINKS_DDL)
     links = _first_links(nodes, nodes.count(), k, 3, seed)
-    for number in range(rounds):
+    for number in count():
         full = F.when(F.count("*") >= k, F.min("score")).otherwise(F.lit(float("-inf"))).cast("float")
         worst = links.groupBy("node").agg(full.alias("worst"))
         known = nodes.select("node", "code").join(worst, "node").withColumnRenamed("node", "near")
@@ -151,43 +172,64 @@ def neighbour_graph(nodes: DataFrame, k: int = 20, rounds: int = 4, seed: int =
         groups = met.agg(F.collect_list(F.struct("near", "code", "worst", "fresh")).alias("group"))
         found = groups.select(F.explode(introduce("group")).alias("l")).select("l.*", F.lit(True).alias("fresh"))
         links = materialize(_best(links.withColumn("fresh", F.lit(False)).unionByName(found), k))
-        if links.where("fresh").isEmpty():
-            break
-    return links
+        fresh, total = links.agg(F.count_if("fresh"), F.count("*")).first()
+        if fresh <= settled * total:
+            return links
 
 
-def _walk(width: int):
-    """Column functions of a search step: what a node's neighbours offer a query, and the merged beam."""
+def _walk(width: int, step: int):
+    """Column functions of a search step: what a node's neighbours offer a query, and the beam after it."""
 
-    @F.arrow_udf(_BEAM_DDL)
+    @F.arrow_udf(_OFFERS_DDL)
     def offers(queries: pa.Array, worst: pa.Array, around: pa.Array) -> pa.Array:
-        flat, spans = _spans(around)
-        ids, values, own = np.asarray(flat.field("near")), _vectors(flat.field("code"), len(flat)), _vectors(queries, len(queries))
-        out = []
-        for (a, b), query, floor in zip(spans, own, np.asarray(worst), strict=True):
-            scores = values[a:b] @ query
-            out.append([{"near": n, "score": s, "seen": False} for n, s in zip(ids[a:b].tolist(), scores.tolist(), strict=True) if s > floor])
-        return pa.array(out, _BEAM)
-
-    @F.arrow_udf(_BEAM_DDL)
-    def merge(beams: pa.Array, offered: pa.Array) -> pa.Array:
-        out = []
-        for beam, new in zip(beams.to_pylist(), offered.to_pylist(), strict=True):
-            best = {x["near"]: x for x in [*(new or []), *beam]}
-            out.append(sorted(best.values(), key=lambda x: (-x["score"], x["near"]))[:width])
-        return pa.array(out, _BEAM)
-
-    return offers, merge
-
-
-def search_graph(nodes: DataFrame, links: DataFrame, start: DataFrame, width: int = 200, rounds: int = 12) -> DataFrame:
+        own, floor, lengths, ids, scores = _vectors(queries), np.asarray(worst), [], [], []
+        for row, stop, flat, spans in _slices(around):
+            owner = np.repeat(np.arange(row, stop), [b - a for a, b in spans])
+            score = np.einsum("ij,ij->i", _vectors(flat.field("code")), own[owner])
+            better = score > floor[owner]
+            ids.append(np.asarray(flat.field("near"))[better])
+            scores.append(score[better])
+            lengths.append(np.bincount(owner[better] - row, minlength=stop - row))
+        ends = np.cumsum(np.concatenate([[0], *lengths]))
+        near, score = (np.concatenate([*x, np.zeros(0, t)]) for x, t in ((ids, np.int64), (scores, np.float32)))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(near), pa.array(score)], ["near", "score"]))
+
+    @F.arrow_udf(_STEP_DDL)
+    def advance(beams: pa.Array, offered: pa.Array) -> pa.Array:
+        parts = [x.flatten() for x in (beams, offered)]
+        row = np.concatenate([np.repeat(np.arange(len(x)), np.asarray(x.value_lengths().fill_null(0))) for x in (beams, offered)])
+        near, score = (np.concatenate([np.asarray(x.field(name)) for x in parts]) for name in ("near", "score"))
+        seen = np.append(parts[0].field("seen").to_numpy(zero_copy_only=False), np.zeros(len(parts[1]), bool)).astype(bool)
+        # What the beam has comes first, so that it keeps its mark.
+        order = np.lexsort([~seen, near, row])
+        once = np.append(True, (np.diff(row[order]) != 0) | (np.diff(near[order]) != 0))[: len(order)]
+        order = order[once]
+        order = order[np.lexsort([near[order], -score[order], row[order]])]
+        begin = np.searchsorted(row[order], np.arange(len(beams) + 1))
+        order = order[np.arange(len(order)) - begin[row[order]] < width]
+        row, near, score, seen = row[order], near[order], score[order], seen[order]
+        begin = np.searchsorted(row, np.arange(len(beams) + 1))
+        unseen = np.flatnonzero(~seen)
+        first = np.searchsorted(row[unseen], np.arange(len(beams)))
+        chosen = unseen[np.arange(len(unseen)) - first[row[unseen]] < step]
+        seen[chosen] = True
+        worst = np.full(len(beams), -np.inf, np.float32)
+        full = np.diff(begin) >= width
+        worst[full] = score[begin[1:][full] - 1]
+        beam = pa.StructArray.from_arrays([pa.array(near), pa.array(score), pa.array(seen)], ["near", "score", "seen"])
+        following = pa.ListArray.from_arrays(pa.array(np.searchsorted(row[chosen], np.arange(len(beams) + 1)), pa.int32()), pa.array(near[chosen]))
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(begin, pa.int32()), beam), following, pa.array(worst)], ["beam", "next", "worst"])
+
+    return offers, advance
+
+
+def search_graph(nodes: DataFrame, links: DataFrame, start: DataFrame, width: int = 200) -> DataFrame:
     """Walk the graph from each node of ``start(node)``; returns ``(node, near)``, up to ``width`` best nodes each.
 
-    A walk ends when the neighbours of all its best nodes were looked at, or after ``rounds`` steps.
-    Wider walks take longer steps, not more of them.
+    A walk ends when the neighbours of all its best nodes were looked at. Wider
+    walks take longer steps, not more of them.
     """
-    step = max(1, width * 6 // 25)
-    offers, merge = _walk(width)
+    offers, advance = _walk(width, max(1, width * 6 // 25))
     codes = nodes.select(F.col("node").alias("near"), "code")
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     around = _both_ways(links, 2 * links.groupBy("node").count().agg(F.max("count")).first()[0], 0) if not links.isEmpty() else links
@@ -198,32 +240,29 @@ def search_graph(nodes: DataFrame, links: DataFrame, start: DataFrame, width: in
         .repartition(parts, "at")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    own = F.array(F.struct(F.col("node").alias("near"), F.lit(float("inf")).cast("float").alias("score"), F.lit(False).alias("seen")))
-    beams = materialize(start.join(nodes, "node").select("node", "code", own.alias("beam")))
-    for _ in range(rounds):
-        unseen = F.filter("beam", lambda x: ~x.seen)
-        worst = F.when(F.size("beam") >= width, F.element_at("beam", -1).score).otherwise(F.lit(float("-inf"))).cast("float")
-        chosen = beams.withColumn("_next", F.slice(F.transform(unseen, lambda x: x.near), 1, step)).withColumn("_worst", worst)
-        steps = chosen.select("node", "code", "_worst", F.explode("_next").alias("at")).join(around, "at")
-        offered = steps.select("node", F.explode(offers("code", "_worst", "around")).alias("o")).distinct()
-        gathered = offered.groupBy("node").agg(F.collect_list("o").alias("_offered"))
-        marked = F.transform("beam", lambda x: x.withField("seen", x.seen | F.array_contains("_next", x.near)))
-        beams = materialize(
-            chosen.withColumn("beam", marked).join(gathered, "node", "left").select("node", "code", merge("beam", "_offered").alias("beam"))
+    own = F.struct(F.col("node").alias("near"), F.lit(float("inf")).cast("float").alias("score"), F.lit(True).alias("seen"))
+    beams = materialize(
+        start.join(nodes, "node").select(
+            "node", "code", F.array(own).alias("beam"), F.array("node").alias("next"), F.lit(float("-inf")).cast("float").alias("worst")
         )
-        if beams.where(F.exists("beam", lambda x: ~x.seen)).isEmpty():
-            break
+    )
+    while not beams.where(F.size("next") > 0).isEmpty():
+        steps = beams.select("node", "code", "worst", F.explode("next").alias("at")).join(around, "at")
+        offered = steps.select("node", F.explode(offers("code", "worst", "around")).alias("o")).distinct()
+        gathered = offered.groupBy("node").agg(F.collect_list("o").alias("offered"))
+        moved = beams.join(gathered, "node", "left").select("node", "code", advance("beam", "offered").alias("s"))
+        beams = materialize(moved.select("node", "code", "s.*"))
     around.unpersist()
     return beams.select("node", F.explode("beam.near").alias("near"))
 
 
-def effort(count: int, links: int = 20) -> tuple[int, int]:
-    """Links of each node and width of a walk among ``count`` nodes.
+def effort(number: int, links: int = 20) -> tuple[int, int]:
+    """Links of each node and width of a walk among ``number`` nodes.
 
     Both grow with the graph: with fixed ones, walks miss more and more neighbours.
     """
-    growth = max(1.0, count / 10_000)
-    return ceil(links * growth**0.3), ceil(200 * growth**0.5)
+    growth = max(1.0, number / 10_000)
+    return ceil(links * growth**0.3), ceil(200 * growth**0.25)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, links: int = 20) -> DataFrame:
