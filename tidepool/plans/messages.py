@@ -27,6 +27,7 @@ from tidepool.operators.messages import (
 )
 from tidepool.session import scratch_path, use_utc
 from tidepool.sources.tables import read_table
+from tidepool.streaming import trends
 
 # Equivalent SQL (DuckDB dialect) over views message_log and topic_records.
 _ACCEPTED = r"""
@@ -80,6 +81,21 @@ SELECT window_start, window_end, position, hashtag, count FROM (
   FROM ({HASHTAG_WINDOW_COUNTS_SQL}))
 WHERE position <= 30
 """
+LOG_REPLAY_TRENDS_SQL = rf"""
+WITH a AS ({_ACCEPTED}),
+o AS (SELECT ts, unnest(list_filter(regexp_split_to_array(line, '[ \t\n\x0B\f\r,.]+'),
+                                    lambda x: starts_with(x, '#'))) AS hashtag FROM a),
+w AS (
+  SELECT hashtag, ts, to_timestamp(floor(epoch(ts) / 120) * 120 - k * 120) AS window_start
+  FROM o, (VALUES (0), (1), (2)) AS ks(k)),
+c AS (
+  SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, hashtag, count(*) AS count
+  FROM w WHERE ts < epoch_ms(CAST(epoch(window_start) * 1000 AS BIGINT) + 300000) GROUP BY 1, 2, 3)
+SELECT window_start, window_end, position, hashtag, count FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY count DESC, hashtag)
+                 AS INTEGER) AS position FROM c)
+WHERE position <= 30
+"""
 HASHTAG_PAIRS_SQL = r"""
 WITH r AS (SELECT row_number() OVER () AS record, value FROM topic_records WHERE value IS NOT NULL),
 t AS (
@@ -164,6 +180,20 @@ def message_replay_publish(
     )
 
 
+def log_replay_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 30 hashtags of every sliding window, from a stream that reads the replayed log.
+
+    Accepted lines are published as records, and a stream on its usual trigger
+    counts what was delivered by the time in each line, however far out of order.
+    """
+    topic = scratch_path(spark, "replayed-log")
+    message_publish(spark, data_dir, path=topic)
+    delivered = trends.by_log_time(trends.read_messages(spark, format="parquet", path=topic))
+    output = scratch_path(spark, "replay-trends")
+    trends.finish_batch(trends.start_top_per_window(delivered, scratch_path(spark, "replay-progress"), output))
+    return trends.latest_snapshot(spark, output)
+
+
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_records", "partition", "offset", "value", "timestamp")
 

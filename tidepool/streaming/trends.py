@@ -13,13 +13,16 @@ checkpoint location, so a stopped query resumes where it left off.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tidepool.functions.text import last_field, parse_log_time
 from tidepool.operators.hashtags import (
     flat_windows,
     hashtag_occurrences,
@@ -44,6 +47,8 @@ RECORD_SCHEMA = T.StructType(
 WINDOW = "5 minutes"
 SLIDE = "2 minutes"
 TRIGGER = "2 minutes"
+_LENGTH = timedelta(minutes=5)
+_COUNTS_BY_HOUR = "window_start timestamp, window_end timestamp, hashtag string, count bigint, hour bigint, batch bigint"
 
 
 def read_messages(
@@ -60,6 +65,15 @@ def read_messages(
     )
 
 
+def by_log_time(messages: DataFrame) -> DataFrame:
+    """``(value, ts)`` of replayed log lines, timed by the time written at each line's end.
+
+    Spark's topic sinks stamp a record when they write it, so a replayed log has
+    its own times in the text only. Lines without a valid time drop out.
+    """
+    return messages.select("value", parse_log_time(last_field("value")).alias("ts")).where("ts is not null")
+
+
 def read_arrivals(
     spark: SparkSession,
     format: str = "kafka",
@@ -121,6 +135,19 @@ def _start(
     return stream.start()
 
 
+def finish_batch(query: StreamingQuery) -> None:
+    """Stop a query on a processing-time trigger once it has dealt with what was there when it started.
+
+    The first trigger fires at once and takes all the input, unless the source
+    limits what a batch reads.
+    """
+    try:
+        while query.lastProgress is None and not query.awaitTermination(0.2):
+            pass
+    finally:
+        query.stop()
+
+
 def start_window_counts(
     messages: DataFrame,
     checkpoint: str,
@@ -155,6 +182,19 @@ def start_top_latest(
     return _start(counts, "complete", writer, checkpoint, name, trigger)
 
 
+def start_top_per_window(
+    messages: DataFrame,
+    checkpoint: str,
+    output: str,
+    k: int = 30,
+    trigger: str | None = TRIGGER,
+    name: str = "top_per_window",
+) -> StreamingQuery:
+    """Each trigger, the first ``k`` hashtags of every window so far, however late their records are."""
+    counts = window_counts(tags_of(messages), WINDOW, SLIDE)
+    return _start(counts, "complete", _batch_writer(output, lambda b: top_per_window(b, k)), checkpoint, name, trigger)
+
+
 def start_trailing_top(
     messages: DataFrame,
     checkpoint: str,
@@ -167,36 +207,39 @@ def start_trailing_top(
 
     A window is emitted once a record from its end or later has arrived, and
     again whenever a later batch brings more records for it, however late;
-    :func:`latest_windows` reads the last version of each. Every batch writes its
-    own counts under ``output/counts`` and is emitted from the sum of all up to it,
-    so a repeated batch replaces what it wrote and counts nothing twice.
+    :func:`latest_windows` reads the last version of each. Counts are kept in a
+    table divided by hour and batch, so a batch reads only the hours whose windows
+    it changes or closes, and a repeated batch replaces what it wrote.
     """
+    counts_path = f"{output}/counts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark, own = batch.sparkSession, f"batch={batch_id:012d}"
-        batch = batch.persist()
+        spark, batch = batch.sparkSession, batch.persist()
         try:
             counts = flat_windows(window_counts(tags_of(batch), WINDOW, SLIDE, offset="1 minute"))
-            counts.write.mode("overwrite").parquet(f"{output}/counts/{own}")
-            batch.agg(F.max("ts").alias("latest")).write.mode("overwrite").parquet(f"{output}/times/{own}")
+            own = counts.withColumns({"hour": F.floor(F.unix_seconds("window_start") / 3600), "batch": F.lit(batch_id)}).persist()
+            own.write.partitionBy("hour", "batch").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(counts_path)
+            changed = [r.window_start for r in own.select("window_start").distinct().collect()]
+            own.unpersist()
+            latest = batch.agg(F.max("ts")).first()[0]
         finally:
             batch.unpersist()
-
-        def written(kind: str, last: str) -> list[str]:
-            return [d for d in _batch_dirs(spark, f"{output}/{kind}") if d.rsplit("/", 1)[-1] <= last]
-
-        def latest(folders: list[str]):
-            return spark.read.parquet(*folders).agg(F.max("latest")).first()[0] if folders else None
-
-        now, times = latest(written("times", own)), written("times", own)
-        before = latest([d for d in times if not d.endswith(own)])
-        new = spark.read.parquet(f"{output}/counts/{own}").select("window_start").distinct()
-        counts = spark.read.parquet(*written("counts", own)).where(F.col("window_end") <= F.lit(now))
-        closing = F.lit(True) if before is None else F.col("window_end") > F.lit(before)
-        due = counts.where(closing).unionByName(counts.where(~closing).join(new, "window_start", "left_semi"))
+        # The latest time seen, after each batch; that of the last one bounds what has closed since.
+        before = spark.read.parquet(f"{output}/times/batch={batch_id - 1:012d}").first()[0] if batch_id else None
+        now = max((t for t in (before, latest) if t is not None), default=None)
+        spark.createDataFrame([(now,)], "latest timestamp").coalesce(1).write.mode("overwrite").parquet(f"{output}/times/batch={batch_id:012d}")
+
+        closing = F.lit(before is None) | (F.col("window_end") > F.lit(before))
+        due = (F.col("window_end") <= F.lit(now)) & (closing | F.col("window_start").isin(changed))
+        hours = {int(t.timestamp() // 3600) for t in changed}
+        open_from = (before - _LENGTH).timestamp() // 3600 if before else math.inf
+        written = {int(f.rsplit("=", 1)[-1]): f for f in _folders(spark, counts_path, "hour=")}
+        folders = [f for hour, f in written.items() if hour in hours or hour >= open_from]
+        table = spark.read.option("basePath", counts_path).schema(_COUNTS_BY_HOUR)
+        total = table.parquet(*folders).where(due & (F.col("batch") <= batch_id)) if folders else spark.createDataFrame([], _COUNTS_BY_HOUR)
         window = F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end"))
-        total = due.groupBy(window.alias("window"), "hashtag").agg(F.sum("count").alias("count"))
-        top_per_window(total, k).write.mode("overwrite").parquet(f"{output}/{own}")
+        total = total.groupBy(window.alias("window"), "hashtag").agg(F.sum("count").alias("count"))
+        top_per_window(total, k).write.mode("overwrite").parquet(f"{output}/batch={batch_id:012d}")
 
     return _start(messages.select("value", "ts"), "append", write, checkpoint, name, trigger)
 
@@ -259,6 +302,11 @@ def all_batches(spark: SparkSession, output: str, schema: T.StructType) -> DataF
 
 
 def _batch_dirs(spark: SparkSession, output: str) -> list[str]:
+    return _folders(spark, output, "batch=")
+
+
+def _folders(spark: SparkSession, output: str, prefix: str) -> list[str]:
+    """Folders right under ``output`` whose names start with ``prefix``, in order."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(output)
@@ -266,7 +314,7 @@ def _batch_dirs(spark: SparkSession, output: str) -> list[str]:
     if not fs.exists(root):
         return []
     names = [s.getPath().toString() for s in fs.listStatus(root) if s.isDirectory()]
-    return sorted(n for n in names if n.rsplit("/", 1)[-1].startswith("batch="))
+    return sorted(n for n in names if n.rsplit("/", 1)[-1].startswith(prefix))
 
 
 WINDOW_COUNT_SCHEMA = T.StructType(
