@@ -64,6 +64,25 @@ def test_main_text_of_an_article():
     assert html.main_text(page) == "Title & more\n\nOne two é three\n\nTi.\n\nSee this."
 
 
+@pytest.mark.parametrize("name", ["social-history", "share-price", "comment-free", "loginHelp", "nav-and-notes"])
+def test_names_that_only_mention_an_aside_keep_their_text(name):
+    assert html.main_text(f'<main><div class="{name}"><p>{"plain words " * 20}</p></div></main>') == ("plain words " * 20).strip()
+    page = f'<article><p>First of it, in some words.</p><div class="{name}">A short part.</div></article>'
+    assert html.main_text(page) == "First of it, in some words.\n\nA short part."
+
+
+@pytest.mark.parametrize("name", ["ad", "cookie-notice", "ads-left", "related-posts", "comments-section", "mainNav", "page sidebar", "share-buttons"])
+def test_named_asides_go(name):
+    page = f'<article><p>First of it, in some words.</p><div class="{name}"><p>{"Not of the article. " * 5}</p></div></article>'
+    assert html.main_text(page) == "First of it, in some words."
+
+
+def test_long_prose_outweighs_a_layout_name():
+    prose = ("many plain words " * 80).strip()
+    assert html.main_text(f'<article><div class="widget"><p>{prose}</p></div></article>') == prose
+    assert html.main_text(f'<article><p>Short text here.</p><div class="comments"><p>{prose}</p></div></article>') == "Short text here."
+
+
 def test_main_text_without_article_goes_by_words_and_links():
     prose = "These are some words of a longer text that goes on for a while. " * 3
     page = f"<div><a>Home</a></div><div><a>News</a></div><div>{prose}</div><div>{prose}</div><div><a>More</a></div><div><a>Next</a></div>"

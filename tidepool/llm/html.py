@@ -35,14 +35,22 @@ ASIDE_NAMES = set(
     " notice notification pagination popup promo promotion recommended related replies respond search share sharing sidebar signup"
     " social sponsor sponsored subscribe subscription toolbar widget".split()
 )
-#: Those of them whose articles are other texts than the page's own.
+#: Words that end a name without saying what the part holds.
+PARTS = set(
+    "area bar block bottom box button buttons center column container content group inner item items left link links list main"
+    " outer panel post posts right row section top wrap wrapper".split()
+)
+#: Names of parts whose articles are other texts than the page's own.
 OTHER_ITEMS = set("comment comments disqus recommended related replies respond".split())
 #: Places of text: in a part that only a class or id names as an aside, and in any other aside.
 NAMED_ASIDE, OTHER_PART = -1, -2
+#: How a block's place reads in the table below.
+PLACES = {1: 1, 0: 0, NAMED_ASIDE: -0.5, OTHER_PART: -1}
 _LACKS_OR_HAS = re.compile(r"(?<![a-z])(?:has|with|no)[-_]\S*")
 
 #: Labelled blocks: words, link share, words and link share of the block before, of the block after,
-#: place (1 article, 0 unnamed, -1 other part), and 1 for main text.
+#: place (1 article, 0 unnamed, -0.5 a layout part that only its class or id names as an aside,
+#: -1 other part), and 1 for main text.
 EXAMPLES = """
 9 0.0 4 1.0 80 0.0 1 1
 1 0.0 60 0.0 45 0.0 1 1
@@ -67,6 +75,18 @@ EXAMPLES = """
 1 0.0 30 0.0 2 0.0 -1 0
 60 0.0 0 0.0 80 0.0 -1 0
 8 0.0 9 0.0 80 0.0 -1 0
+300 0.0 60 0.0 70 0.0 -1 0
+250 0.05 0 0.0 0 0.0 -1 0
+400 0.0 3 1.0 9 0.0 -1 0
+150 0.0 5 0.0 3 1.0 -1 0
+2 1.0 0 0.0 3 1.0 -0.5 0
+25 0.0 3 1.0 9 0.0 -0.5 0
+60 0.0 60 0.0 70 0.0 -0.5 0
+90 0.5 0 0.0 80 0.0 -0.5 0
+70 0.0 0 0.0 0 0.0 -0.5 0
+150 0.0 60 0.0 70 0.0 -0.5 1
+200 0.1 0 0.0 0 0.0 -0.5 1
+400 0.0 3 1.0 9 0.0 -0.5 1
 2 1.0 0 0.0 2 1.0 0 0
 3 1.0 2 1.0 40 0.0 0 0
 6 0.0 2 1.0 3 1.0 0 0
@@ -102,9 +122,18 @@ _BROKEN_OFF = re.compile(r"<[A-Za-z/!?][^<>]*\Z")
 
 
 def _names(*values: str | None) -> set[str]:
-    """Words of attribute values; what follows has-, with- or no- in a name tells of another part."""
-    split = (re.sub(r"([a-z])([A-Z])", r"\1-\2", value or "").lower() for value in values)
-    return {word for value in split for word in re.findall(r"[a-z]+", _LACKS_OR_HAS.sub("", value))}
+    """What the names in attribute values stand for: their last words, as in ``cookie-notice`` or ``ads-left``.
+
+    Earlier words only describe it: ``share-price`` is a price. What follows
+    has-, with- or no- tells of another part.
+    """
+    found = set()
+    for name in " ".join(value or "" for value in values).split():
+        words = re.findall(r"[a-z]+", _LACKS_OR_HAS.sub("", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower()))
+        while len(words) > 1 and words[-1] in PARTS:
+            words.pop()
+        found.update(words[-1:])
+    return found
 
 
 class _Blocks(HTMLParser):
@@ -112,7 +141,7 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int, int, int]] = []
+        self.found: list[tuple[str, int, int, float]] = []
         self.open: list[tuple[str, int]] = []
         self.hidden: list[str] = []
         self.text: list[str] = []
@@ -122,7 +151,7 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         words = "".join(self.text).split()
         if words:
-            self.found.append((" ".join(words), len(words), len(" ".join(self.linked).split()), max(-1, self.open[-1][1]) if self.open else 0))
+            self.found.append((" ".join(words), len(words), len(" ".join(self.linked).split()), PLACES[self.open[-1][1]] if self.open else 0))
         self.text, self.linked = [], []
 
     def _place(self, tag: str, attrs: dict[str, str | None]) -> int:
@@ -178,7 +207,7 @@ class _Blocks(HTMLParser):
                 self.linked.append(data)
 
 
-def text_blocks(html: str) -> list[tuple[str, int, int, int]]:
+def text_blocks(html: str) -> list[tuple[str, int, int, float]]:
     """A page's text blocks in order: text, number of words, words in links, place.
 
     A tag that the page breaks off in is no text.
