@@ -7,9 +7,12 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 import xxhash
 
-from tidepool.llm import benchmark, language, mixing, passages, quality, simhash
+from tidepool.llm import benchmark, language, mixing, passages, quality, queries, simhash
+from tidepool.session import scratch_path
+from tidepool.sources.tables import read_table
 
 DOCS = "doc_id bigint, text string, source string, extra string"
 
@@ -240,9 +243,37 @@ def test_forward_algorithm_sums_every_segmentation():
         return float(chances[at[0], 0]) if len(rows) else 0.0
 
     def total(text):
-        if not text:
-            return 1.0
-        return sum((chance(text[:n]) + (n == 1) * language.STRANGE) * total(text[n:]) for n in range(1, min(8, len(text)) + 1))
-
-    for word in ("there", "ünder", "q"):
-        assert language.word_scores([word], pieces, chances)[0, 0] == pytest.approx(np.log(total("▁" + word)))
+        """Log of the sum over all segmentations, place by place."""
+        sums = [0.0]
+        for end in range(1, len(text) + 1):
+            ways = [(sums[begin], chance(text[begin:end]) + (end - begin == 1) * language.STRANGE) for begin in range(max(0, end - pieces.longest), end)]
+            top = max(before for before, here in ways if here)
+            sums.append(top + np.log(sum(np.exp(before - top) * here for before, here in ways if here)))
+        return sums[-1]
+
+    # Some words are longer than any float could hold the product of, or hold pieces of over ten characters.
+    words = ["there", "ünder", "q", "internationalization", "there" * 40, "ж" * 90 + "understanding", "responsibilities"]
+    got = language.word_scores(words, pieces, chances)[:, 0]
+    assert got == pytest.approx([total("▁" + word) for word in words])
+    assert pieces.longest > 8
+
+
+def test_held_out_languages_change_nothing(spark, sf001):
+    """What is tested on is not learned from: other languages there give the same predictions."""
+    own = queries._held_out(4, 2)
+    docs = read_table(spark, sf001, "documents").where("doc_id < 60")
+    path = scratch_path(spark, "tables")
+    docs.withColumn("lang", F.when(own, F.lit("zz")).otherwise(F.col("lang"))).write.parquet(f"{path}/a/documents.parquet")
+    docs.write.parquet(f"{path}/b/documents.parquet")
+    one, two = (sorted(map(tuple, queries.document_language(spark, f"{path}/{x}").collect())) for x in "ab")
+    assert one == two and any(r[1] for r in one)
+
+
+def test_held_out_labels_change_nothing(spark, sf001):
+    docs, labels = (read_table(spark, sf001, name).where("doc_id < 60") for name in ("documents", "labels"))
+    path, turned = scratch_path(spark, "tables"), F.when(queries._held_out(5, 0), 1 - F.col("quality")).otherwise(F.col("quality"))
+    for name, quality_column in (("a", F.col("quality")), ("b", turned)):
+        docs.write.parquet(f"{path}/{name}/documents.parquet")
+        labels.withColumn("quality", quality_column).write.parquet(f"{path}/{name}/labels.parquet")
+    one, two = (sorted(map(tuple, queries.document_quality(spark, f"{path}/{x}").collect())) for x in "ab")
+    assert one == two and any(r[1] for r in one)

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-#: Longest piece looked up, in characters, and the most characters of a word segmented as one.
-PIECE, WORD = 8, 48
+#: Characters of words worked on at once, and how many places apart forward sums are scaled up again.
+GROUP, SCALED = 1 << 18, 16
 #: Probability of a character that no piece covers, alike in all languages.
 STRANGE = 1e-7
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -31,10 +31,16 @@ _FILTER_BITS = 21
 
 @dataclass
 class Pieces:
-    """Piece hashes in order, with a bit table that rules out most strings that are none."""
+    """Piece hashes in order, with tables that rule out most strings that are none or begin none."""
 
     keys: np.ndarray
     seen: np.ndarray
+    begins: np.ndarray
+    longest: int
+
+    def leads(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether a longer piece may begin with each string."""
+        return self.begins[hashes >> np.uint64(64 - _FILTER_BITS)]
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of ``hashes`` that are pieces, and which."""
@@ -53,17 +59,19 @@ def load_pieces(model_file: str | None = None) -> Pieces:
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     texts = {model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_byte(i))}
-    keys = []
+    keys, begins = [], []
     for text in texts:
-        if text == text.lower() and len(text) <= PIECE:
+        if text == text.lower():
             value = np.zeros(1, np.uint64)
             for point in text:
+                begins.append(value[0])
                 value = _grow(value, np.uint64(ord(point)))
             keys.append(value[0])
     keys = np.unique(np.array(keys, np.uint64))
-    seen = np.zeros(1 << _FILTER_BITS, bool)
-    seen[keys >> np.uint64(64 - _FILTER_BITS)] = True
-    return Pieces(keys, seen)
+    tables = np.zeros((2, 1 << _FILTER_BITS), bool)
+    for table, hashes in zip(tables, (keys, np.array(begins, np.uint64)), strict=True):
+        table[hashes >> np.uint64(64 - _FILTER_BITS)] = True
+    return Pieces(keys, *tables, max(map(len, texts), default=1))
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
@@ -76,24 +84,33 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
 def _lattices(words: list[str], pieces: Pieces) -> Iterator[tuple[np.ndarray, np.ndarray, Iterator]]:
     """Yield groups of words of alike length: their rows, lengths, and the pieces found in them.
 
-    Words over ``WORD`` characters are cut into stretches of that length, which
-    share the word's row. Pieces come as ``(begin, end, places in group, piece numbers)``.
+    Pieces come as ``(begin, end, places in group, piece numbers)``, in the order of ``begin``.
     """
-    stretches = [(i, w[a : a + WORD]) for i, word in enumerate(words) if word for w in ("▁" + word,) for a in range(0, len(w), WORD)]
-    stretches.sort(key=lambda x: len(x[1]))
-    for a in range(0, len(stretches), 8192):
-        group = stretches[a : a + 8192]
+    marked = sorted(((i, "▁" + word) for i, word in enumerate(words) if word), key=lambda x: len(x[1]))
+    a = 0
+    while a < len(marked):
+        b = a + 1
+        while b < len(marked) and (b - a + 1) * len(marked[b][1]) <= GROUP:
+            b += 1
+        group, a = marked[a:b], b
         length = np.array([len(w) for _, w in group])
         longest = int(length[-1])
         points = np.frombuffer("".join(w.ljust(longest, "\0") for _, w in group).encode("utf-32-le", "surrogatepass"), np.uint32)
-        points = points.reshape(-1, longest).T.astype(np.uint64)
+        points = np.ascontiguousarray(points.reshape(-1, longest).T).astype(np.uint64)
 
         def found(points=points, longest=longest, length=length):
             for begin in range(longest):
-                value = np.zeros(len(length), np.uint64)
-                for end in range(begin + 1, min(begin + PIECE, longest) + 1):
-                    value = _grow(value, points[end - 1])
-                    yield begin, end, *pieces.find(value)
+                # Shorter words come first.
+                left = np.arange(np.searchsorted(length, begin, "right"), len(length))
+                value = np.zeros(len(left), np.uint64)
+                for end in range(begin + 1, longest + 1):
+                    value = _grow(value, points[end - 1][left])
+                    rows, piece = pieces.find(value)
+                    yield begin, end, left[rows], piece
+                    more = pieces.leads(value)
+                    left, value = left[more], value[more]
+                    if not len(left):
+                        break
 
         yield np.array([i for i, _ in group]), length, found()
 
@@ -104,11 +121,19 @@ def word_scores(words: list[str], pieces: Pieces, chances: np.ndarray) -> np.nda
     for rows, length, found in _lattices(words, pieces):
         forward = np.zeros((int(length[-1]) + 1, len(rows), chances.shape[1]))
         forward[0] = 1
+        scale = np.zeros(forward.shape[1:])
         for begin, end, at, piece in found:
             if end == begin + 1:
+                if begin and begin % SCALED == 0:
+                    # Sums that later places build on are scaled alike, so that those of long words don't vanish.
+                    first = int(np.searchsorted(length, begin))
+                    reached = forward[begin : begin + pieces.longest, first:]
+                    most = reached.max(axis=0)
+                    reached /= most
+                    scale[first:] += np.log(most)
                 forward[end] += forward[begin] * STRANGE
             forward[end, at] += forward[begin, at] * chances[piece]
-        np.add.at(out, rows, np.log(np.maximum(forward[length, np.arange(len(rows))], 1e-300)))
+        out[rows] = np.log(forward[length, np.arange(len(rows))]) + scale
     return out
 
 
