@@ -24,6 +24,9 @@ from tidepool.operators.graph import restrict_to_vertices, time_slice
 from tidepool.operators.iteration import materialize
 
 MOTIFS = ("converge", "chain", "butterfly", "zigzag")
+#: Joined rows for each pair up to which pairs of edges are joined and not counted by ranges.
+JOINED = 32
+_KEY = ["set", "_a", "_c", "_d"]
 
 
 def slice_edges(
@@ -166,8 +169,37 @@ def _interleaved(firsts: DataFrame, seconds: DataFrame, shared: dict[tuple[str,
     """``(a, matches)``: pairs ``(u, v)`` of ``firsts`` with pairs ``(x, y)`` of ``seconds`` where u <= x <= v <= y.
 
     ``shared`` lists sets of columns that must be equal in both, with the sign
-    that their matches count with. No two pairs are joined. As x <= y, the
-    matches of ``(u, v)`` number
+    that their matches count with. Where few pairs are equal in them, they are
+    joined; the rest is counted without joining any (:func:`_counted`), so the work grows
+    with the number of pairs, however many meet.
+    """
+
+    def keyed(pairs: DataFrame, *more: str) -> DataFrame:
+        keys = [
+            F.struct(
+                F.lit(i).alias("set"),
+                *[(F.col(c) if c in equal else F.lit(0).cast("long")).alias(f"_{c}") for c in ("a", "c", "d")],
+                F.lit(sign).alias("sign"),
+            )
+            for i, (equal, sign) in enumerate(shared.items())
+        ]
+        return pairs.select(F.explode(F.array(*keys)).alias("key"), "u", "v", "m", *more).select("key.*", "u", "v", "m", *more)
+
+    points, queries = keyed(seconds).drop("sign"), keyed(firsts, "a")
+    sizes = points.groupBy(*_KEY).agg(F.count("*").alias("n")).join(queries.groupBy(*_KEY).agg(F.count("*").alias("k")), _KEY)
+    few = F.col("n") * F.col("k") <= JOINED * (F.col("n") + F.col("k"))
+    meeting = materialize(sizes.select(*_KEY, few.alias("few")))
+    light, heavy = (meeting.where(F.col("few") == value).drop("few") for value in (True, False))
+    other = points.withColumnsRenamed({"u": "x", "v": "y", "m": "w"}).join(light, _KEY)
+    joined = queries.join(other, _KEY).where("u <= x and x <= v and v <= y").select("a", (F.col("m") * F.col("w") * F.col("sign")).alias("n"))
+    counted = _counted(queries.join(heavy, _KEY), points.join(heavy, _KEY), bits)
+    return _by_source(joined.union(counted).withColumnRenamed("a", "src"), F.col("n"))
+
+
+def _counted(queries: DataFrame, points: DataFrame, bits: int) -> DataFrame:
+    """``(a, n)``: parts of the number of ``points(x, y)`` that interleave with each source's ``queries(u, v)``.
+
+    As x <= y, the matches of ``(u, v)`` number
 
         #(y >= v) - #(x > v) - #(x < u and y >= v).
 
@@ -176,17 +208,6 @@ def _interleaved(firsts: DataFrame, seconds: DataFrame, shared: dict[tuple[str,
     block that holds its ``x``.
     """
 
-    def keys(sign: bool) -> Column:
-        columns = ("a", "c", "d")
-        return F.explode(F.array(*[
-            F.struct(
-                F.lit(i).alias("set"),
-                *[(F.col(c) if c in equal else F.lit(0).cast("long")).alias(f"_{c}") for c in columns],
-                *([F.lit(value).alias("sign")] if sign else []),
-            )
-            for i, (equal, value) in enumerate(shared.items())
-        ])).alias("key")
-
     def place(level: int, block: Column, t: Column, sign: int = 1) -> Column:
         return F.struct(
             F.lit(level).alias("level"), block.cast("long").alias("block"), t.alias("t"), F.lit(sign).alias("part")
@@ -194,19 +215,17 @@ def _interleaved(firsts: DataFrame, seconds: DataFrame, shared: dict[tuple[str,
 
     zero, u, v, x, y = F.lit(0), *map(F.col, "uvuv")
     held = [place(level, F.shiftright(x, level), y) for level in range(bits + 1)]
-    points = seconds.select(keys(False), "u", "v", F.col("m").alias("w")).select(
-        "key.*", F.explode(F.array(*held, place(-1, zero, x))).alias("at"), "w"
-    )
+    placed = points.select(*_KEY, F.explode(F.array(*held, place(-1, zero, x))).alias("at"), F.col("m").alias("w"))
     before = [
         F.when(F.shiftright(u, level) % 2 == 1, place(level, F.shiftright(u, level) - 1, v, -1)) for level in range(bits)
     ]
     asked = F.array_compact(F.array(place(bits, zero, v), place(-1, zero, v + 1, -1), *before))
-    queries = firsts.select("a", keys(True), "u", "v", "m").select("a", "key.*", F.explode(asked).alias("at"), "m")
-    on = ["set", "_a", "_c", "_d", "level", "block"]
+    asking = queries.select("a", *_KEY, "sign", F.explode(asked).alias("at"), "m")
+    on = [*_KEY, "level", "block"]
     weight = F.col("m") * F.col("sign") * F.col("at.part")
-    queries = queries.groupBy("a", *on[:4], "at.level", "at.block", "at.t").agg(F.sum(weight).alias("m"))
-    counts = at_or_after(points.select(*on[:4], "at.*", "w"), queries, on, span=(0, 1 << bits))
-    return _by_source(queries.join(counts, [*on, "t"]).withColumnRenamed("a", "src"), F.col("m") * F.col("n"))
+    asking = asking.groupBy("a", *_KEY, "at.level", "at.block", "at.t").agg(F.sum(weight).alias("m"))
+    counts = at_or_after(placed.select(*_KEY, "at.*", "w"), asking, on, span=(0, 1 << bits))
+    return asking.join(counts, [*on, "t"]).select("a", F.col("m") * F.col("n"))
 
 
 def butterfly_by_source(edges: DataFrame) -> DataFrame:
