@@ -20,6 +20,7 @@ from tidepool.operators.graph import (
 from tidepool.operators.incidents import count_by
 from tidepool.operators.iteration import materialize
 from tidepool.operators import motifs as M
+from tidepool.operators.reach import busiest_source, earliest_reach
 from tidepool.operators.sessions import sessions
 from tidepool.sources.property_graph import read_property_graph
 from tidepool.sources.tables import read_table
@@ -199,3 +200,13 @@ def learner_sessions(spark: SparkSession, data_dir: str, longest_break: float =
     learners = vertices(spark, data_dir).where("type = 'user'").select(F.col("id").alias("src"))
     theirs = actions(spark, data_dir).join(learners, "src", "left_semi")
     return sessions(theirs, longest_break).withColumnRenamed("src", "learner")
+
+
+def mooc_earliest_reach(spark: SparkSession, data_dir: str, start: int | None = None) -> DataFrame:
+    """When something that ``start`` knows could first have reached every other vertex.
+
+    Without ``start``, it begins at the vertex with most actions; no actions, no rows.
+    """
+    acts = actions(spark, data_dir)
+    start = busiest_source(acts) if start is None else start
+    return earliest_reach(acts, -1 if start is None else start)

@@ -29,6 +29,7 @@ from tidepool.operators.neighbourhoods import click_depths, clustering
 from tidepool.operators.pagerank import pagerank, top_ranked, write_ranking
 from tidepool.operators.ppr import ppr_scores as _ppr_scores
 from tidepool.operators.ppr import related
+from tidepool.operators.reach import bow_tie
 from tidepool.session import scratch_path
 from tidepool.sources.links import split_edge_list, split_link_pairs, write_rejected
 from tidepool.sources.tables import read_table
@@ -312,3 +313,8 @@ def web_click_depth(spark: SparkSession, data_dir: str, seeds: Sequence[int] = D
 def web_page_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbours, triangles and clustering coefficient of every page."""
     return clustering(web_links(spark, data_dir))
+
+
+def web_bow_tie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's place in the web: core, leading to it, led to from it, or beside it."""
+    return bow_tie(web_links(spark, data_dir))
