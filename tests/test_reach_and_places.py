@@ -37,8 +37,11 @@ def plain_regions(edges):
 RANDOM = random.Random(5)
 EVERY_REGION = [(1, 2), (2, 3), (3, 1), (3, 3), (4, 1), (4, 1), (3, 5), (5, 6), (4, 7), (7, 6), (4, 8), (9, 6), (10, 11), (12, 12), (8, 13)]
 
+# The best-linked vertex, 20, is in a smaller component than the core.
+HUB_OUTSIDE = [(1, 2), (2, 3), (3, 4), (4, 5), (5, 1), (20, 21), (21, 20), (20, 22), (22, 20), (3, 20), (30, 20), (30, 31)]
 
-@pytest.mark.parametrize("edges", [EVERY_REGION, [(RANDOM.randrange(40), RANDOM.randrange(40)) for _ in range(45)], [(5, 6), (3, 4)]])
+
+@pytest.mark.parametrize("edges", [EVERY_REGION, [(RANDOM.randrange(40), RANDOM.randrange(40)) for _ in range(45)], [(5, 6), (3, 4)], HUB_OUTSIDE])
 def test_bow_tie(spark, edges):
     want = plain_regions(edges)
     got = bow_tie(spark.createDataFrame(edges, "src long, dst long")).collect()
