@@ -22,6 +22,20 @@ def test_long_path_needs_few_rounds(spark, monkeypatch):
     assert len(rounds) <= 20
 
 
+def test_estimated_size_does_not_grow_with_rounds(spark, monkeypatch):
+    sizes = []
+    moves = contraction._moves
+
+    def measured(links, seed):
+        sizes.append(links._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length())
+        return moves(links, seed)
+
+    monkeypatch.setattr(contraction, "_moves", measured)
+    components(spark, list(zip(range(300), range(1, 301))))
+    assert len(sizes) > 3
+    assert max(sizes) < 40
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_random_graphs_match_model(spark, seed):
     pick = random.Random(seed)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.iteration import materialize
+from tidepool.operators.iteration import SavedStates
 
 
 def _moves(links: DataFrame, seed: int) -> DataFrame:
@@ -35,14 +35,15 @@ def contract_components(edges: DataFrame) -> DataFrame:
     are ignored. No edges give no rows.
     """
     edges = edges.where("src is not null and dst is not null")
-    pairs = materialize(edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
+    states = SavedStates(edges.sparkSession, keep=None)
+    pairs = states.save(edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
     vertices = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     links = pairs.where("a <> b")
     moves = []
     while not links.isEmpty():
-        moves.append(materialize(_moves(links, len(moves))))
+        moves.append(states.save(_moves(links, len(moves))))
         at_a, at_b = moves[-1].toDF("a", "to_a"), moves[-1].toDF("b", "to_b")
-        links = materialize(
+        links = states.save(
             links.join(at_a, "a")
             .join(at_b, "b")
             .where("to_a <> to_b")
@@ -55,9 +56,9 @@ def contract_components(edges: DataFrame) -> DataFrame:
         if places is not None:
             onward = places.toDF("to", "end")
             step = step.join(onward, "to", "left").select("id", F.coalesce("end", "to").alias("to"))
-        places = materialize(step)
+        places = states.save(step)
     if places is None:
-        return vertices.select("id", F.col("id").alias("component"))
+        return states.finish(vertices.select("id", F.col("id").alias("component")))
     names = places.groupBy("to").agg(F.min("id").alias("component"))
     placed = places.join(names, "to").select("id", "component")
-    return vertices.join(placed, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    return states.finish(vertices.join(placed, "id", "left").select("id", F.coalesce("component", "id").alias("component")))
