@@ -193,3 +193,13 @@ def test_search_effort_grows_with_the_graph():
     sizes = [neighbours.effort(n) for n in (0, 10_000, 50_000, 1_000_000)]
     assert sizes[0] == sizes[1] == (20, 200)
     assert all(a < b for low, high in zip(sizes[1:], sizes[2:]) for a, b in zip(low, high))
+
+
+def test_clustered_vectors_need_few_lists():
+    random = np.random.default_rng(5)
+    middles = random.normal(size=(30, 16))
+    middles *= 10 / np.linalg.norm(middles, axis=1, keepdims=True)
+    clustered = (np.repeat(middles, 60, axis=0) + random.normal(size=(1800, 16)) / 10).astype(np.float32)
+    loose = random.normal(size=(1800, 16)).astype(np.float32)
+    few, many = (neighbours.fit_lists(values, 30, 200, 20)[1] for values in (clustered, loose))
+    assert few <= 5 < many <= 30

@@ -1,51 +1,36 @@
-"""Approximate nearest neighbours by inner product: NN-descent and greedy graph search.
+"""Approximate nearest neighbours by inner product: an index of inverted lists.
 
-Equal vectors are merged into one node first. The graph starts from small cells
-of nodes on the same sides of random planes, where each node takes the best
-others. Then rounds of joins introduce the neighbours of every node to each
-other; a pair is kept where it beats the worst link of one of them. Queries walk
-the finished graph in both directions: each round looks at the neighbours of the
-best nodes found so far, until nothing better turns up.
+Equal vectors are merged into one node first. Centres are fitted to a sample of
+bounded size, and every node goes to the list of its nearest centre. A query looks
+only through the lists whose centres fit it best. Their number is measured
+on the sample: few where vectors lie in clusters, over half of them where they have
+no structure. The best lists go first and give each query a floor, so that the
+others return only nodes that beat it.
 
-Links and walks use vectors in half precision; final scores are exact.
+Lists are looked through with vectors in half precision; final scores are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
-from math import ceil, log2
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidepool.operators.iteration import materialize
 
-CELL = 512
-#: Most elements of lists that a task works on at once.
-SLICE = 1 << 14
+#: Vectors that centres are fitted to, on average; all of a smaller table.
+SAMPLE = 20_000
+#: Most nodes of a list, and most queries, that are compared at once, on average.
+PART = 8_192
+#: Share of the sample's nearest neighbours that must lie in the lists looked through.
+FOUND = 0.97
+#: Most scores held in memory at once.
+SCORES = 1 << 22
 _LINKS_DDL = "array<struct<node: bigint, near: bigint, score: float>>"
-_OFFERS_DDL = "array<struct<near: bigint, score: float>>"
-_STEP_DDL = "struct<beam: array<struct<near: bigint, score: float, seen: boolean>>, next: array<bigint>, worst: float>"
-
-
-def _slices(lists: pa.Array) -> Iterator[tuple[int, int, pa.Array, list[tuple[int, int]]]]:
-    """Yield a few rows of lists at a time, so that a task's memory doesn't grow with its batches.
-
-    Each time these are the first row and the one after the last, the elements
-    of their lists end to end, and where each list's begin and end.
-    """
-    ends = np.append(0, np.cumsum(np.asarray(lists.value_lengths().fill_null(0))))
-    row = 0
-    while row < len(lists):
-        stop = max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE, "right")) - 1)
-        cuts = (ends[row : stop + 1] - ends[row]).tolist()
-        yield row, stop, lists.slice(row, stop - row).flatten(), list(zip(cuts[:-1], cuts[1:], strict=True))
-        row = stop
 
 
 def _vectors(codes: pa.Array) -> np.ndarray:
@@ -92,192 +77,138 @@ def _nodes(vectors: DataFrame, members: int) -> DataFrame:
     return materialize(merged.select("node", "vector", half("vector").alias("code"), "members"))
 
 
-def _best(links: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best links of each node; ``fresh`` marks those that were not there before."""
-    merged = links.groupBy("node", "near").agg(F.max("score").alias("score"), F.bool_and("fresh").alias("fresh"))
-    best = Window.partitionBy("node").orderBy(F.desc("score"), "near")
-    return merged.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= k).drop("_rank")
+def _own_list(values: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The nearest centre of each vector."""
+    return np.argmax(values @ centres.T - (centres**2).sum(axis=1) / 2, axis=1)
 
 
-def _first_links(nodes: DataFrame, number: int, k: int, rounds: int, seed: int) -> DataFrame:
-    """Each node's best neighbours within cells cut by random planes, for several sets of planes.
+def _order(values: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """All centres for each vector, largest inner product first."""
+    return np.argsort(-(values @ centres.T), axis=1, kind="stable")
 
-    Cells that hold more than ``CELL`` nodes are dealt out at random.
+
+def fit_lists(sample: np.ndarray, lists: int, tests: int, near: int, seed: int = 0) -> tuple[np.ndarray, int]:
+    """Centres of up to ``lists`` lists by k-means, and how many lists a query must look through.
+
+    These hold the share ``FOUND`` of the ``near`` nearest others of ``tests`` sampled vectors.
     """
-    planes = max(0, ceil(log2(max(number, 1) / CELL))) + 1 if number > CELL else 0
+    random = np.random.default_rng(seed)
+    centres = sample[random.choice(len(sample), min(lists, len(sample)), replace=False)]
+    for _ in range(10):
+        own = _own_list(sample, centres)
+        sizes, sums = np.bincount(own, minlength=len(centres))[:, None], np.zeros_like(centres)
+        np.add.at(sums, own, sample)
+        centres = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres).astype(np.float32)
+    asked = random.choice(len(sample), min(tests, len(sample)), replace=False)
+    scores = sample[asked] @ sample.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    near = min(near, max(1, len(sample) - 1))
+    best = np.argpartition(-scores, near - 1, axis=1)[:, :near]
+    place = np.argsort(_order(sample[asked], centres), axis=1)
+    needed = np.sort(np.take_along_axis(place, _own_list(sample, centres)[best], axis=1), axis=None)
+    return centres, int(needed[ceil(FOUND * len(needed)) - 1]) + 1
+
+
+def _best(links: DataFrame, width: int) -> DataFrame:
+    """The ``width`` best links of each node."""
+    best = Window.partitionBy("node").orderBy(F.desc("score"), "near")
+    return links.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= width).drop("_rank")
 
-    @F.arrow_udf("array<bigint>")
-    def cells(codes: pa.Array) -> pa.Array:
-        values = _vectors(codes)
-        random = np.random.default_rng(seed)
-        sides = [values @ random.normal(size=(values.shape[1], planes)) > 0 for _ in range(rounds)]
-        return pa.array(np.stack([s @ (1 << np.arange(planes)) for s in sides], axis=1).tolist(), pa.list_(pa.int64()))
+
+def _compare(width: int):
+    """Column function: for each query of a group, up to ``width`` of a list's nodes that beat its floor."""
 
     @F.arrow_udf(_LINKS_DDL)
-    def nearest(groups: pa.Array) -> pa.Array:
+    def compare(held: pa.Array, asking: pa.Array) -> pa.Array:
         found = []
-        for _, _, flat, spans in _slices(groups):
-            ids, values = np.asarray(flat.field("node")), _vectors(flat.field("code"))
-            for a, b in spans:
-                scores = values[a:b] @ values[a:b].T
-                np.fill_diagonal(scores, -np.inf)
-                width = min(k, b - a - 1)
-                near = np.argpartition(-scores, width - 1, axis=1)[:, :width] if width > 0 else np.zeros((b - a, 0), int)
-                own = np.repeat(np.arange(b - a), near.shape[1])
-                found.append((ids[a + own], ids[a + near.ravel()], scores[own, near.ravel()]))
+        for nodes, queries in zip(held, asking, strict=True):
+            ids, values = np.asarray(nodes.values.field("node")), _vectors(nodes.values.field("code"))
+            own, wanted = np.asarray(queries.values.field("node")), _vectors(queries.values.field("code"))
+            floor, parts, step = np.asarray(queries.values.field("floor")), [], max(1, SCORES // len(ids))
+            for a in range(0, len(own), step):
+                scores = wanted[a : a + step] @ values.T
+                above = scores > floor[a : a + step, None]
+                many = np.flatnonzero(above.sum(axis=1) > width)
+                if len(many):
+                    top = np.argpartition(scores[many], -width, axis=1)[:, -width:]
+                    above[many] = False
+                    above[many[:, None], top] = True
+                i, j = np.nonzero(above)
+                parts.append((own[a + i], ids[j], scores[i, j]))
+            found.append(tuple(np.concatenate(x) for x in zip(*parts, strict=True)))
         return _links(found)
 
-    placed = nodes.select("node", "code", F.posexplode(cells("code")).alias("round", "cell"))
-    sizes = placed.groupBy("round", "cell").agg(F.ceil(F.count("*") / CELL).alias("_parts"))
-    dealt = placed.join(sizes, ["round", "cell"]).withColumn("_part", F.pmod(F.xxhash64("node", "round"), F.col("_parts")))
-    groups = dealt.groupBy("round", "cell", "_part").agg(F.collect_list(F.struct("node", "code")).alias("group"))
-    links = groups.select(F.explode(nearest("group")).alias("l")).select("l.*", F.lit(True).alias("fresh"))
-    return materialize(_best(links, k))
-
+    return compare
 
-def _both_ways(links: DataFrame, k: int, seed: int) -> DataFrame:
-    """Links out of each node and up to ``k`` into it, drawn at random: ``(node, near, fresh)``."""
-    drawn = Window.partitionBy("near").orderBy(F.xxhash64("node", F.lit(seed)), "node")
-    back = links.withColumn("_rank", F.row_number().over(drawn)).where(F.col("_rank") <= k)
-    both = links.select("node", "near", "fresh").union(back.select("near", "node", "fresh"))
-    return both.groupBy("node", "near").agg(F.bool_or("fresh").alias("fresh"))
 
+def search_lists(nodes: DataFrame, start: DataFrame, width: int, near: int = 20, lists: int = 20) -> DataFrame:
+    """Look for the best nodes of each node of ``start(node)``: ``(node, near, score)``, up to ``width`` each.
 
-def _introduce(groups: pa.Array) -> pa.Array:
-    """Pairs of one node's neighbours that beat the first one's worst link."""
-    found = []
-    for _, _, flat, spans in _slices(groups):
-        ids, floor = np.asarray(flat.field("near")), np.asarray(flat.field("worst"))
-        fresh, values = flat.field("fresh").to_numpy(zero_copy_only=False), _vectors(flat.field("code"))
-        for a, b in spans:
-            scores = values[a:b] @ values[a:b].T
-            np.fill_diagonal(scores, -np.inf)
-            i, j = np.nonzero((scores > floor[a:b, None]) & (fresh[a:b, None] | fresh[a:b]))
-            found.append((ids[a + i], ids[a + j], scores[i, j]))
-    return _links(found)
-
-
-def neighbour_graph(nodes: DataFrame, k: int = 20, settled: float = 0.02, seed: int = 0) -> DataFrame:
-    """Links ``(node, near, score, fresh)`` from each node to about its ``k`` best neighbours, by NN-descent.
-
-    Rounds go on until one renews no more than the share ``settled`` of all links.
+    ``near`` of them are what matters, and what the number of lists looked through is measured with.
     """
-    introduce = F.arrow_udf(_introduce, _LINKS_DDL)
-    links = _first_links(nodes, nodes.count(), k, 3, seed)
-    for number in count():
-        full = F.when(F.count("*") >= k, F.min("score")).otherwise(F.lit(float("-inf"))).cast("float")
-        worst = links.groupBy("node").agg(full.alias("worst"))
-        known = nodes.select("node", "code").join(worst, "node").withColumnRenamed("node", "near")
-        met = _both_ways(links, k, number).join(known, "near").groupBy("node")
-        groups = met.agg(F.collect_list(F.struct("near", "code", "worst", "fresh")).alias("group"))
-        found = groups.select(F.explode(introduce("group")).alias("l")).select("l.*", F.lit(True).alias("fresh"))
-        links = materialize(_best(links.withColumn("fresh", F.lit(False)).unionByName(found), k))
-        fresh, total = links.agg(F.count_if("fresh"), F.count("*")).first()
-        if fresh <= settled * total:
-            return links
-
-
-def _walk(width: int, step: int):
-    """Column functions of a search step: what a node's neighbours offer a query, and the beam after it."""
-
-    @F.arrow_udf(_OFFERS_DDL)
-    def offers(queries: pa.Array, worst: pa.Array, around: pa.Array) -> pa.Array:
-        own, floor, lengths, ids, scores = _vectors(queries), np.asarray(worst), [], [], []
-        for row, stop, flat, spans in _slices(around):
-            owner = np.repeat(np.arange(row, stop), [b - a for a, b in spans])
-            score = np.einsum("ij,ij->i", _vectors(flat.field("code")), own[owner])
-            better = score > floor[owner]
-            ids.append(np.asarray(flat.field("near"))[better])
-            scores.append(score[better])
-            lengths.append(np.bincount(owner[better] - row, minlength=stop - row))
-        ends = np.cumsum(np.concatenate([[0], *lengths]))
-        near, score = (np.concatenate([*x, np.zeros(0, t)]) for x, t in ((ids, np.int64), (scores, np.float32)))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(near), pa.array(score)], ["near", "score"]))
-
-    @F.arrow_udf(_STEP_DDL)
-    def advance(beams: pa.Array, offered: pa.Array) -> pa.Array:
-        parts = [x.flatten() for x in (beams, offered)]
-        row = np.concatenate([np.repeat(np.arange(len(x)), np.asarray(x.value_lengths().fill_null(0))) for x in (beams, offered)])
-        near, score = (np.concatenate([np.asarray(x.field(name)) for x in parts]) for name in ("near", "score"))
-        seen = np.append(parts[0].field("seen").to_numpy(zero_copy_only=False), np.zeros(len(parts[1]), bool)).astype(bool)
-        # What the beam has comes first, so that it keeps its mark.
-        order = np.lexsort([~seen, near, row])
-        once = np.append(True, (np.diff(row[order]) != 0) | (np.diff(near[order]) != 0))[: len(order)]
-        order = order[once]
-        order = order[np.lexsort([near[order], -score[order], row[order]])]
-        begin = np.searchsorted(row[order], np.arange(len(beams) + 1))
-        order = order[np.arange(len(order)) - begin[row[order]] < width]
-        row, near, score, seen = row[order], near[order], score[order], seen[order]
-        begin = np.searchsorted(row, np.arange(len(beams) + 1))
-        unseen = np.flatnonzero(~seen)
-        first = np.searchsorted(row[unseen], np.arange(len(beams)))
-        chosen = unseen[np.arange(len(unseen)) - first[row[unseen]] < step]
-        seen[chosen] = True
-        worst = np.full(len(beams), -np.inf, np.float32)
-        full = np.diff(begin) >= width
-        worst[full] = score[begin[1:][full] - 1]
-        beam = pa.StructArray.from_arrays([pa.array(near), pa.array(score), pa.array(seen)], ["near", "score", "seen"])
-        following = pa.ListArray.from_arrays(pa.array(np.searchsorted(row[chosen], np.arange(len(beams) + 1)), pa.int32()), pa.array(near[chosen]))
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(begin, pa.int32()), beam), following, pa.array(worst)], ["beam", "next", "worst"])
-
-    return offers, advance
-
-
-def search_graph(nodes: DataFrame, links: DataFrame, start: DataFrame, width: int = 200) -> DataFrame:
-    """Walk the graph from each node of ``start(node)``; returns ``(node, near)``, up to ``width`` best nodes each.
-
-    A walk ends when the neighbours of all its best nodes were looked at. Wider
-    walks take longer steps, not more of them.
-    """
-    offers, advance = _walk(width, max(1, width * 6 // 25))
-    codes = nodes.select(F.col("node").alias("near"), "code")
-    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    around = _both_ways(links, 2 * links.groupBy("node").count().agg(F.max("count")).first()[0], 0) if not links.isEmpty() else links
-    around = (
-        around.join(codes, "near")
-        .groupBy(F.col("node").alias("at"))
-        .agg(F.collect_list(F.struct("near", "code")).alias("around"))
-        .repartition(parts, "at")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    own = F.struct(F.col("node").alias("near"), F.lit(float("inf")).cast("float").alias("score"), F.lit(True).alias("seen"))
-    beams = materialize(
-        start.join(nodes, "node").select(
-            "node", "code", F.array(own).alias("beam"), F.array("node").alias("next"), F.lit(float("-inf")).cast("float").alias("worst")
-        )
-    )
-    while not beams.where(F.size("next") > 0).isEmpty():
-        steps = beams.select("node", "code", "worst", F.explode("next").alias("at")).join(around, "at")
-        offered = steps.select("node", F.explode(offers("code", "worst", "around")).alias("o")).distinct()
-        gathered = offered.groupBy("node").agg(F.collect_list("o").alias("offered"))
-        moved = beams.join(gathered, "node", "left").select("node", "code", advance("beam", "offered").alias("s"))
-        beams = materialize(moved.select("node", "code", "s.*"))
-    around.unpersist()
-    return beams.select("node", F.explode("beam.near").alias("near"))
-
-
-def effort(number: int, links: int = 20) -> tuple[int, int]:
-    """Links of each node and width of a walk among ``number`` nodes.
-
-    Both grow with the graph: with fixed ones, walks miss more and more neighbours.
+    number, asked = nodes.count(), start.count()
+    if not number or not asked:
+        return start.select("node", F.col("node").alias("near"), F.lit(0.0).cast("float").alias("score")).limit(0)
+    codes = nodes.select("node", "code")
+    sample = codes.where(F.pmod(F.xxhash64("node"), F.lit(number)) < SAMPLE).toArrow().sort_by("node")
+    values = np.concatenate([_vectors(c) for c in sample.column("code").chunks if len(c)])
+    centres, looked = fit_lists(values, *effort(number, lists), max(1, round(near * len(values) / number)))
+
+    @F.arrow_udf("int")
+    def own_list(codes: pa.Array) -> pa.Array:
+        return pa.array(_own_list(_vectors(codes), centres), pa.int32()) if len(codes) else pa.array([], pa.int32())
+
+    @F.arrow_udf("array<int>")
+    def order(codes: pa.Array) -> pa.Array:
+        return pa.array(list(_order(_vectors(codes), centres)[:, :looked].astype(np.int32)) if len(codes) else [], pa.list_(pa.int32()))
+
+    placed = materialize(codes.withColumn("list", own_list("code")))
+    # One row for each list.
+    parts = F.broadcast(materialize(placed.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    held = placed.join(parts, "list").groupBy("list", part.alias("part")).agg(F.collect_list(F.struct("node", "code")).alias("held"))
+    held = materialize(held)
+    asks = materialize(start.join(codes, "node").withColumn("lists", order("code")))
+    compare = _compare(width)
+
+    def look(asks: DataFrame, begin: int, number: int) -> DataFrame:
+        each = asks.select("node", "code", "floor", F.explode(F.slice("lists", begin + 1, number)).alias("list")).join(parts, "list")
+        each = each.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        some = F.pmod(F.xxhash64("node"), F.lit(ceil(asked / PART)))
+        asking = each.groupBy("list", "part", some.alias("some")).agg(F.collect_list(F.struct("node", "code", "floor")).alias("asking"))
+        return held.join(asking, ["list", "part"]).select(F.explode(compare("held", "asking")).alias("l")).select("l.*")
+
+    first = ceil(looked / 8)
+    best = materialize(_best(look(asks.withColumn("floor", F.lit(float("-inf")).cast("float")), 0, first), width))
+    if first == looked:
+        return best
+    full = F.when(F.count("*") >= width, F.min("score")).otherwise(F.lit(float("-inf"))).cast("float")
+    floors = best.groupBy("node").agg(full.alias("floor"))
+    return _best(best.union(look(asks.join(floors, "node"), first, looked - first)), width)
+
+
+def effort(number: int, lists: int = 20) -> tuple[int, int]:
+    """Lists that ``number`` nodes are divided into, and sampled vectors that the index is measured with.
+
+    Both grow with the table: lists would get too long, and the measure too coarse for them.
     """
     growth = max(1.0, number / 10_000)
-    return ceil(links * growth**0.3), ceil(200 * growth**0.25)
+    return ceil(lists * growth**0.5), ceil(200 * growth**0.25)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, links: int = 20) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, lists: int = 20) -> DataFrame:
     """The ``k`` nearest other rows of ``vectors(id, vector)`` for each ``queries(id)`` among them.
 
     Returns ``(query_id, rank, id, score)``, nearest first by inner product in
     double precision, ties to the smaller id; fewer rows where there are fewer
-    candidates. ``links`` is the number for small tables. Rows that :func:`usable` leaves out neither ask nor answer.
+    candidates. ``lists`` is the number of lists for small tables. Rows that :func:`usable` leaves out neither ask nor answer.
     Repeated ids count once for each different vector.
     """
     good = usable(vectors).select("id", "vector").distinct()
     nodes = _nodes(good, k + 1)
     asked = materialize(good.join(queries.select("id").distinct(), "id").join(nodes.select("vector", "node"), "vector").select(F.col("id").alias("query_id"), "node"))
-    links, width = effort(nodes.count(), links)
-    found = search_graph(nodes, neighbour_graph(nodes, links), asked.select("node").distinct(), width)
+    # Twice as many as needed, as half precision can change the order of close ones.
+    found = search_lists(nodes, asked.select("node").distinct(), 2 * (k + 1), k, lists).select("node", "near")
     product = F.aggregate(
         F.zip_with("_own", "vector", lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0), lambda total, x: total + x
     )
