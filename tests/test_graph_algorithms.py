@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import graph_models as M
+from tidepool.operators import components as C
 from tidepool.operators.components import (
     connected_components,
     label_propagation,
@@ -63,6 +64,20 @@ def test_label_oscillation(spark):
         assert as_dict(label_propagation(frame(spark, [(1, 2)]), rounds)) == want
 
 
+def test_few_new_labels_make_votes_only_beside_them(spark):
+    votes = C.SplitLinks(spark.createDataFrame([(1, 2, 3), (2, 1, 3), (2, 3, 1), (3, 2, 1), (8, 9, 1), (9, 8, 1)], "x long, y long, w long"), "y")
+    state = spark.createDataFrame([(v, 10 * v, v == 1) for v in (1, 2, 3, 8, 9)], "id long, label long, moved boolean")
+    assert sorted(map(tuple, C._votes_beside(votes, state).collect())) == [(2, 10, 3), (2, 30, 1)]
+    votes.unpersist()
+
+
+def test_labels_that_settle_slowly_in_one_place(spark):
+    pairs = [(v, v + 1) for v in range(1000, 1160, 2)]
+    edges = pairs + [(b, a) for a, b in pairs] + [(v, v) for v in range(1000, 1160)] * 2 + [(v, v + 1) for v in range(7)]
+    for rounds in (6, 7, 20):
+        assert as_dict(label_propagation(frame(spark, edges), rounds)) == M.label_propagation(edges, rounds)
+
+
 edge_lists = st.lists(
     st.tuples(st.integers(0, 12), st.integers(0, 12)), min_size=1, max_size=30
 )
