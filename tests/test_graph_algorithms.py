@@ -78,6 +78,16 @@ def test_labels_that_settle_slowly_in_one_place(spark):
         assert as_dict(label_propagation(frame(spark, edges), rounds)) == M.label_propagation(edges, rounds)
 
 
+def test_labels_do_not_spread_through_the_largest_component(spark, monkeypatch):
+    ring = [(1, 2), (2, 3), (3, 1)]
+    edges = ring + [(0, 0), (0, 12), (12, 11), (11, 12), (3, 11), (2, 20)]
+    sizes, spread = [], C.min_label_spread
+    monkeypatch.setattr(C, "min_label_spread", lambda links, labels: sizes.append(labels.count()) or spread(links, labels))
+    for rounds in (2, None):
+        assert as_dict(strong_components(frame(spark, edges), rounds)) == M.strong_components(edges, rounds)
+    assert max(sizes) == 4
+
+
 edge_lists = st.lists(
     st.tuples(st.integers(0, 12), st.integers(0, 12)), min_size=1, max_size=30
 )
