@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from itertools import product
 
@@ -9,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tidepool.operators import interleaving
 from tidepool.operators import motifs as M
 
 
@@ -78,6 +80,26 @@ def test_counts_match_brute_force(spark, edges):
         assert by_source(fn(df)) == {k: v for k, v in want[name].items() if v}, name
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_large_groups_count_alike_in_strips(spark, monkeypatch, seed):
+    monkeypatch.setattr(interleaving, "GROUP", 12)
+    draw = random.Random(seed)
+    edges = [(draw.randint(0, 4), draw.choice([7, 7, 8, 9]), draw.randint(0, 12)) for _ in range(26)]
+    want = brute(edges)
+    for name in ("butterfly", "zigzag"):
+        assert by_source(FNS[name](frame(spark, edges))) == {k: v for k, v in want[name].items() if v}, name
+
+
+def test_hot_target_makes_few_rows_to_count(spark, monkeypatch):
+    """A task gets each pair once, however many pairs end in the same target."""
+    seen = []
+    grouped = interleaving._grouped
+    monkeypatch.setattr(interleaving, "_grouped", lambda rows, *more: seen.append(rows.count()) or grouped(rows, *more))
+    edges = [(s, 100 + (s + t) % 2, 2 * t) for s in range(40) for t in range(4)]
+    assert by_source(M.zigzag_by_source(frame(spark, edges))) == {}
+    assert seen == [M.out_pairs(frame(spark, edges))[0].count()]
+
+
 def test_slice_keeps_both_bounds_and_known_vertices(spark):
     acts = spark.createDataFrame(
         [(1, 2, 9999.0), (1, 2, 10000.0), (1, 2, 50000.0), (1, 2, 50001.0), (1, 9, 20000.0),

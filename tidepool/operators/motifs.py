@@ -10,7 +10,7 @@ or after its time (``at_or_after``), so their cost is a few aggregations and
 joins over the edge table, however hot a vertex is. The four-edge motifs are
 two time-ordered pairs of edges out of two sources (``out_pairs``). The pairs of
 each source are listed once; how they interleave with those of other sources is
-counted in the same way, so the edges into a hot target never meet each other.
+counted from sorted times, so the edges into a hot target never meet each other.
 """
 
 from __future__ import annotations
@@ -21,12 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.graph import restrict_to_vertices, time_slice
+from tidepool.operators.interleaving import interleaved
 from tidepool.operators.iteration import materialize
 
 MOTIFS = ("converge", "chain", "butterfly", "zigzag")
-#: Joined rows for each pair up to which pairs of edges are joined and not counted by ranges.
-JOINED = 32
-_KEY = ["set", "_a", "_c", "_d"]
 
 
 def slice_edges(
@@ -165,69 +163,6 @@ def out_pairs(edges: DataFrame) -> tuple[DataFrame, int]:
     return materialize(pairs.select("a", "c", "d", "u", "v", (F.col("m_u") * F.col("m_v")).alias("m"))), count.bit_length()
 
 
-def _interleaved(firsts: DataFrame, seconds: DataFrame, shared: dict[tuple[str, ...], int], bits: int) -> DataFrame:
-    """``(a, matches)``: pairs ``(u, v)`` of ``firsts`` with pairs ``(x, y)`` of ``seconds`` where u <= x <= v <= y.
-
-    ``shared`` lists sets of columns that must be equal in both, with the sign
-    that their matches count with. Where few pairs are equal in them, they are
-    joined; the rest is counted without joining any (:func:`_counted`), so the work grows
-    with the number of pairs, however many meet.
-    """
-
-    def keyed(pairs: DataFrame, *more: str) -> DataFrame:
-        keys = [
-            F.struct(
-                F.lit(i).alias("set"),
-                *[(F.col(c) if c in equal else F.lit(0).cast("long")).alias(f"_{c}") for c in ("a", "c", "d")],
-                F.lit(sign).alias("sign"),
-            )
-            for i, (equal, sign) in enumerate(shared.items())
-        ]
-        return pairs.select(F.explode(F.array(*keys)).alias("key"), "u", "v", "m", *more).select("key.*", "u", "v", "m", *more)
-
-    points, queries = keyed(seconds).drop("sign"), keyed(firsts, "a")
-    sizes = points.groupBy(*_KEY).agg(F.count("*").alias("n")).join(queries.groupBy(*_KEY).agg(F.count("*").alias("k")), _KEY)
-    few = F.col("n") * F.col("k") <= JOINED * (F.col("n") + F.col("k"))
-    meeting = materialize(sizes.select(*_KEY, few.alias("few")))
-    light, heavy = (meeting.where(F.col("few") == value).drop("few") for value in (True, False))
-    other = points.withColumnsRenamed({"u": "x", "v": "y", "m": "w"}).join(light, _KEY)
-    joined = queries.join(other, _KEY).where("u <= x and x <= v and v <= y").select("a", (F.col("m") * F.col("w") * F.col("sign")).alias("n"))
-    counted = _counted(queries.join(heavy, _KEY), points.join(heavy, _KEY), bits)
-    return _by_source(joined.union(counted).withColumnRenamed("a", "src"), F.col("n"))
-
-
-def _counted(queries: DataFrame, points: DataFrame, bits: int) -> DataFrame:
-    """``(a, n)``: parts of the number of ``points(x, y)`` that interleave with each source's ``queries(u, v)``.
-
-    As x <= y, the matches of ``(u, v)`` number
-
-        #(y >= v) - #(x > v) - #(x < u and y >= v).
-
-    For the last term the times before ``u`` are cut into at most ``bits`` blocks
-    whose lengths are powers of two, and every second pair is counted under each
-    block that holds its ``x``.
-    """
-
-    def place(level: int, block: Column, t: Column, sign: int = 1) -> Column:
-        return F.struct(
-            F.lit(level).alias("level"), block.cast("long").alias("block"), t.alias("t"), F.lit(sign).alias("part")
-        )
-
-    zero, u, v, x, y = F.lit(0), *map(F.col, "uvuv")
-    held = [place(level, F.shiftright(x, level), y) for level in range(bits + 1)]
-    placed = points.select(*_KEY, F.explode(F.array(*held, place(-1, zero, x))).alias("at"), F.col("m").alias("w"))
-    before = [
-        F.when(F.shiftright(u, level) % 2 == 1, place(level, F.shiftright(u, level) - 1, v, -1)) for level in range(bits)
-    ]
-    asked = F.array_compact(F.array(place(bits, zero, v), place(-1, zero, v + 1, -1), *before))
-    asking = queries.select("a", *_KEY, "sign", F.explode(asked).alias("at"), "m")
-    on = [*_KEY, "level", "block"]
-    weight = F.col("m") * F.col("sign") * F.col("at.part")
-    asking = asking.groupBy("a", *_KEY, "at.level", "at.block", "at.t").agg(F.sum(weight).alias("m"))
-    counts = at_or_after(placed.select(*_KEY, "at.*", "w"), asking, on, span=(0, 1 << bits))
-    return asking.join(counts, [*on, "t"]).select("a", F.col("m") * F.col("n"))
-
-
 def butterfly_by_source(edges: DataFrame) -> DataFrame:
     """``(a, matches)`` for a->c@t1, b->d@t2, a->d@t3, b->c@t4; a != b, c != d, t1<=t2<=t3<=t4."""
     return _butterfly(*out_pairs(edges))
@@ -235,8 +170,8 @@ def butterfly_by_source(edges: DataFrame) -> DataFrame:
 
 def _butterfly(pairs: DataFrame, bits: int) -> DataFrame:
     # The second pair goes to d first, then to c.
-    turned = pairs.select("a", F.col("d").alias("c"), F.col("c").alias("d"), "u", "v", "m")
-    return _interleaved(pairs, turned, {("c", "d"): 1, ("a", "c", "d"): -1}, bits)
+    counts = interleaved(pairs, {("c", "d"): 1, ("a", "c", "d"): -1}, bits, turned=True)
+    return _by_source(counts.withColumnRenamed("a", "src"), F.col("n"))
 
 
 def zigzag_by_source(edges: DataFrame) -> DataFrame:
@@ -247,7 +182,8 @@ def zigzag_by_source(edges: DataFrame) -> DataFrame:
 
 def _zigzag(pairs: DataFrame, bits: int) -> DataFrame:
     # All second pairs that end in d, without those of a and those that start in c; both kinds overlap.
-    return _interleaved(pairs, pairs, {("d",): 1, ("a", "d"): -1, ("c", "d"): -1, ("a", "c", "d"): 1}, bits)
+    counts = interleaved(pairs, {("d",): 1, ("a", "d"): -1, ("c", "d"): -1, ("a", "c", "d"): 1}, bits)
+    return _by_source(counts.withColumnRenamed("a", "src"), F.col("n"))
 
 
 def motif_counts(edges: DataFrame) -> DataFrame:
