@@ -18,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Pairs of a key that are counted at once, at most; several keys are counted together up to a quarter of that, about.
+#: Pairs of a key that are counted at once, at most.
 GROUP = 400_000
+#: Rows of several keys that are counted together, about.
+TOGETHER = 100_000
 #: Strips of a key at most.
 STRIPS = 256
 _KEY = ["set", "_a", "_c", "_d"]
@@ -101,7 +103,7 @@ def interleaved(pairs: DataFrame, shared: dict[tuple[str, ...], int], bits: int,
 
 
 def _grouped(rows: DataFrame, total: int, *keys: str) -> DataFrame:
-    groups = ceil(4 * total / GROUP) or 1
+    groups = ceil(total / TOGETHER) or 1
     # The number is given because counting takes longer than the size of the rows suggests.
     return rows.withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(groups))).repartition(groups, "_group")
 
